@@ -236,6 +236,17 @@ class Lloyd:
             out.setdefault(r["_g"], []).append(r)
         return out
 
+    def evaluate(self, sets: Mapping) -> dict:
+        """Per group: member counts and total squared distance under ``sets``."""
+        res = self._pass(sets)
+        out = {}
+        for g, cents in sets.items():
+            rows = {r["_c"]: r for r in res.get(g, [])}
+            sizes = [int(rows[j]["n"]) if j in rows else 0 for j in range(len(cents))]
+            sse = sum(float(rows[j]["sse"]) for j in rows)
+            out[g] = (sizes, sse)
+        return out
+
     def fingerprints(self, sets: Mapping) -> dict:
         """Membership fingerprints of an assignment to ``sets`` (no update)."""
         res = self._pass(sets)
