@@ -49,7 +49,7 @@ def iteration_status(snapshots: DataFrame, width: int = WIDTH) -> DataFrame:
     per_id = distinct.groupBy("run_id", "iteration", "cluster_id").agg(
         F.count(F.lit(1)).alias("id_rows"),
         F.sum(_bad_width(width).cast("long")).alias("w"),
-        F.sum((~_bad_width(width) & _bad_values()).cast("long")).alias("v"),
+        F.sum(_bad_values().cast("long")).alias("v"),
         F.max("stored_at").alias("stored_at"),
     )
     ks = run_k(snapshots)
