@@ -239,3 +239,57 @@ def run_fit_requests(spark: SparkSession, data_dir: str, output: str | None = No
     out = grouped_frame(spark, results, "run_id", T.StringType())
     out.write.mode("errorifexists").partitionBy("run_id").parquet(f"{base}/centroids")
     return out
+
+
+def cluster_text_files(spark: SparkSession, path: str, k: int, output: str,
+                       mode: str = "errorifexists", **fit_args) -> DataFrame:
+    """The whole program on raw landed text: tab-separated lines in ``path``.
+
+    Lines are numbered in file order (path, then position), invalid lines go
+    to ``output/quarantine``, valid ones to the grouped ``output/points``; the
+    stored points are fitted and the final set stored in ``output/centroids``.
+    Extra keyword arguments (``max_iter``, ``tol``, ``rule``, ``order_by``,
+    ``on_empty``) go to the fit.
+    """
+    from centroidal.sources.lines import read_text_lines
+
+    lines = read_text_lines(spark, path)
+    classified = classify_lines(number_lines(lines)).persist()
+    try:
+        store_points(classified.filter(F.col("reason").isNull()).select("row_id", "row_key", *FILE_ORDER),
+                     f"{output}/points", mode)
+        classified.filter(F.col("reason").isNotNull()).select(
+            "row_id", "file_path", "line_no", "value", "reason").write.mode(mode).parquet(f"{output}/quarantine")
+    finally:
+        classified.unpersist()
+    points = valid_points(scan_points(spark, f"{output}/points"))
+    result = fit(points, k, **fit_args)
+    write_centroid_table(centroid_frame(spark, result.centroids, result.sizes), f"{output}/centroids", mode)
+    return fit_frame(spark, result)
+
+
+def main(argv=None) -> int:
+    """Command line: ``python -m centroidal.plans.jobs INPUT K OUTPUT [--replace]``."""
+    import argparse
+
+    from centroidal.session import build_session
+
+    parser = argparse.ArgumentParser(description="Cluster landed energy design lines with k-means.")
+    parser.add_argument("input", help="file or folder of tab-separated design lines")
+    parser.add_argument("k", type=int, help="number of clusters")
+    parser.add_argument("output", help="folder for points, quarantine and centroids")
+    parser.add_argument("--replace", action="store_true", help="replace existing output tables")
+    parser.add_argument("--max-iter", type=int, default=100)
+    parser.add_argument("--tol", type=float, default=0.1)
+    parser.add_argument("--rule", choices=["nested", "l2"], default="nested")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    result = cluster_text_files(spark, args.input, args.k, args.output,
+                                mode="overwrite" if args.replace else "errorifexists",
+                                max_iter=args.max_iter, tol=args.tol, rule=args.rule)
+    result.show(truncate=False)
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
