@@ -43,6 +43,32 @@ def is_finite(x: Column) -> Column:
     return F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False))
 
 
+def line_texts(value: Column | str, count: int = len(FILE_ORDER)) -> list[Column]:
+    """The first ``count`` fields of a line, trimmed (null past the end)."""
+    parts = fields(value)
+    return [field_text(parts, i) for i in range(count)]
+
+
+def number_from_text(text: Column) -> Column:
+    """A trimmed field as a double, or null when it is not in number form."""
+    return F.when(is_number_text(text), text.try_cast("double"))
+
+
+def reason_from_texts(value: Column, n_fields: Column, texts: list[Column]) -> Column:
+    """First invalidity reason from the raw line, its field count and trimmed fields."""
+    all_numbers = F.lit(True)
+    all_finite = F.lit(True)
+    for t in texts:
+        all_numbers = all_numbers & is_number_text(t)
+        all_finite = all_finite & is_finite(t.try_cast("double"))
+    return (
+        F.when(value.rlike(r"^[ \t]*$"), F.lit("blank"))
+        .when(n_fields < len(texts), F.lit("too_few_fields"))
+        .when(~all_numbers, F.lit("bad_number"))
+        .when(~all_finite, F.lit("not_finite"))
+    )
+
+
 def parsed_fields(value: Column | str, count: int = len(FILE_ORDER)) -> list[Column]:
     """The first ``count`` fields parsed as doubles (null when not a number)."""
     parts = fields(value)

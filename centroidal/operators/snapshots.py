@@ -144,52 +144,56 @@ def default_run(snapshots: DataFrame, width: int = WIDTH) -> str:
     return row[0]
 
 
+def run_status(snapshots: DataFrame, run_id: str, width: int = WIDTH) -> dict:
+    """``{iteration: status row}`` of one run (one small job)."""
+    rows = iteration_status(snapshots.filter(F.col("run_id") == run_id), width).collect()
+    return {int(r["iteration"]): r for r in rows}
+
+
 def resolve_iteration(snapshots: DataFrame, run_id: str, iteration: int | None,
-                      width: int = WIDTH) -> int:
+                      width: int = WIDTH, status: dict | None = None) -> int:
     """``iteration`` itself, or the run's latest complete iteration when None."""
     if iteration is not None:
         return int(iteration)
-    row = latest_complete(snapshots.filter(F.col("run_id") == run_id), width).first()
-    if row is None or row["iteration"] is None:
+    status = status if status is not None else run_status(snapshots, run_id, width)
+    complete = [i for i, r in status.items() if r["complete"]]
+    if not complete:
         raise ValueError(f"run {run_id} has no complete stored centroid set")
-    return int(row["iteration"])
+    return max(complete)
 
 
-def previous_complete(snapshots: DataFrame, run_id: str, before: int, width: int = WIDTH) -> int:
+def previous_complete(snapshots: DataFrame, run_id: str, before: int, width: int = WIDTH,
+                      status: dict | None = None) -> int:
     """The highest complete iteration of a run below ``before``."""
-    row = (
-        complete_iterations(snapshots.filter(F.col("run_id") == run_id), width)
-        .filter(F.col("iteration") < before)
-        .agg(F.max("iteration"))
-        .first()
-    )
-    if row is None or row[0] is None:
+    status = status if status is not None else run_status(snapshots, run_id, width)
+    earlier = [i for i, r in status.items() if r["complete"] and i < before]
+    if not earlier:
         raise ValueError(f"run {run_id} has no complete iteration before {before}")
-    return int(row[0])
+    return max(earlier)
 
 
 def load_set(snapshots: DataFrame, run_id: str, iteration: int | None = None,
-             width: int = WIDTH) -> list[list[float]]:
+             width: int = WIDTH, status: dict | None = None) -> list[list[float]]:
     """The k centroids of a complete stored set, ordered by cluster id.
 
     Fails unless the set is complete. Only k rows reach the driver.
     """
-    it = resolve_iteration(snapshots, run_id, iteration, width)
-    rows = snapshots.filter((F.col("run_id") == run_id) & (F.col("iteration") == it))
-    status = iteration_status(rows.unionByName(
-        snapshots.filter((F.col("run_id") == run_id) & (F.col("iteration") == 0))
-    ), width).filter(F.col("iteration") == it).first()
-    if status is None or not status["complete"]:
+    status = status if status is not None else run_status(snapshots, run_id, width)
+    it = resolve_iteration(snapshots, run_id, iteration, width, status)
+    if it not in status or not status[it]["complete"]:
         raise ValueError(f"stored set {run_id}/{it} is incomplete or malformed")
-    got = distinct_snapshots(rows).select("cluster_id", "centroid").orderBy("cluster_id").collect()
+    got = distinct_snapshots(
+        snapshots.filter((F.col("run_id") == run_id) & (F.col("iteration") == it))
+    ).select("cluster_id", "centroid").orderBy("cluster_id").collect()
     return [list(r["centroid"]) for r in got]
 
 
 def load_set_frame(snapshots: DataFrame, run_id: str, iteration: int | None = None,
                    width: int = WIDTH) -> DataFrame:
     """A complete stored set as rows ``cluster_id, centroid, n`` (checked)."""
-    it = resolve_iteration(snapshots, run_id, iteration, width)
-    load_set(snapshots, run_id, it, width)
+    status = run_status(snapshots, run_id, width)
+    it = resolve_iteration(snapshots, run_id, iteration, width, status)
+    load_set(snapshots, run_id, it, width, status)
     return distinct_snapshots(
         snapshots.filter((F.col("run_id") == run_id) & (F.col("iteration") == it))
     ).select("cluster_id", "centroid", "n")

@@ -16,8 +16,17 @@ from centroidal.session import scratch_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from the input folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from the input folder.
+
+    A table stored in fewer splits than the cluster has cores (one small
+    file, one row group) is spread round-robin so per-row work such as line
+    parsing uses every core; large tables already scan in many splits.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def utc_date(spark: SparkSession, ts: Column | str) -> Column:
@@ -35,9 +44,11 @@ def point_vectors(spark: SparkSession, data_dir: str,
 
 def with_line_vector(lines: DataFrame, columns: Sequence[str] = VECTOR_ORDER) -> DataFrame:
     """Valid landed lines only, with ``features`` in ``columns`` order."""
-    parsed = dict(zip(FILE_ORDER, parsed_fields("value")))
-    return lines.filter(invalid_reason("value").isNull()).withColumn(
-        "features", F.array(*[parsed[c] for c in columns])
+    from centroidal.operators.parsing import classify_lines
+
+    classified = classify_lines(lines)
+    return classified.filter(F.col("reason").isNull()).select(
+        *lines.columns, F.array(*[F.col(c) for c in columns]).alias("features")
     )
 
 

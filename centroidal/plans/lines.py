@@ -48,9 +48,15 @@ def _with_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reason", invalid_reason("value"))
 
 
+def _classified(lines: DataFrame) -> DataFrame:
+    from centroidal.operators.parsing import classify_lines
+
+    return classify_lines(lines)
+
+
 def line_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery (file_path, landed_at): lines, valid and invalid lines, first bad line."""
-    lines = _with_reason(energy_lines(spark, data_dir))
+    lines = _classified(energy_lines(spark, data_dir))
     bad = F.col("reason").isNotNull()
     return lines.groupBy("file_path", "landed_at").agg(
         F.min("site").alias("site"),
@@ -72,23 +78,26 @@ def invalid_reason_counts_by_site(spark: SparkSession, data_dir: str) -> DataFra
 
 def design_values(lines: DataFrame) -> DataFrame:
     """Valid lines with ``values``: the ten parsed numbers in file order, -0 as 0."""
-    parsed = parsed_fields("value")
-    return lines.filter(invalid_reason("value").isNull()).withColumn(
-        "values", F.array(*[normalize_zero(p) for p in parsed])
+    return _classified(lines).filter(F.col("reason").isNull()).select(
+        *lines.columns, F.array(*[normalize_zero(F.col(c)) for c in FILE_ORDER]).alias("values")
     )
 
 
 def duplicate_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-number records that occur on two or more landed lines."""
+    """Ten-number records that occur on two or more landed lines.
+
+    Counted in three partial aggregations (per file, per site, per record)
+    instead of distinct counts; a file path names one site.
+    """
     designs = design_values(energy_lines(spark, data_dir))
+    per_file = designs.groupBy("values", "site", "file_path").agg(F.count(F.lit(1)).alias("rows"))
+    per_site = per_file.groupBy("values", "site").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
     return (
-        designs.groupBy("values")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.countDistinct("file_path").alias("files"),
-            F.countDistinct("site").alias("sites"),
-        )
+        per_site.groupBy("values")
+        .agg(F.sum("rows").alias("rows"), F.sum("files").alias("files"), F.count(F.lit(1)).alias("sites"))
         .filter(F.col("rows") >= 2)
+        .select("values", F.col("rows").cast("long"), F.col("files").cast("long"), F.col("sites").cast("long"))
     )
 
 

@@ -18,6 +18,7 @@ def build_session(master: str | None = None, app_name: str = "centroidal", **con
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update(conf)
     for key, value in defaults.items():
