@@ -15,7 +15,20 @@ from centroidal.schema import FILE_ORDER
 
 # Accepted number form: optional sign, digits with an optional fraction or a
 # bare fraction, optional exponent. ASCII digits and a literal point only.
-NUMBER_FORM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+NUMBER_FORM = r"^" + NUMBER + r"\z"
+
+
+def line_form(count: int) -> str:
+    """One regex for a whole line whose first ``count`` tab-separated fields
+    are numbers with optional ASCII spaces around them; later fields are free.
+    Equivalent to splitting on tabs, trimming spaces and testing each field,
+    but a single pass over the line."""
+    field = r" *" + NUMBER + r" *"
+    return r"^" + field + (r"\t" + field) * (count - 1) + r"(\t[\s\S]*)?\z"
+
+
+BLANK_FORM = r"^[ \t]*\z"
 
 # Reasons a line cannot become a record, in the order they are tested.
 REASONS = ["blank", "too_few_fields", "bad_number", "not_finite"]
@@ -49,51 +62,25 @@ def line_texts(value: Column | str, count: int = len(FILE_ORDER)) -> list[Column
     return [field_text(parts, i) for i in range(count)]
 
 
-def number_from_text(text: Column) -> Column:
-    """A trimmed field as a double, or null when it is not in number form."""
-    return F.when(is_number_text(text), text.try_cast("double"))
-
-
-def reason_from_texts(value: Column, n_fields: Column, texts: list[Column]) -> Column:
-    """First invalidity reason from the raw line, its field count and trimmed fields."""
-    all_numbers = F.lit(True)
-    all_finite = F.lit(True)
-    for t in texts:
-        all_numbers = all_numbers & is_number_text(t)
-        all_finite = all_finite & is_finite(t.try_cast("double"))
-    return (
-        F.when(value.rlike(r"^[ \t]*$"), F.lit("blank"))
-        .when(n_fields < len(texts), F.lit("too_few_fields"))
-        .when(~all_numbers, F.lit("bad_number"))
-        .when(~all_finite, F.lit("not_finite"))
-    )
-
-
 def parsed_fields(value: Column | str, count: int = len(FILE_ORDER)) -> list[Column]:
-    """The first ``count`` fields parsed as doubles (null when not a number)."""
-    parts = fields(value)
-    out = []
-    for i in range(count):
-        text = field_text(parts, i)
-        out.append(F.when(is_number_text(text), text.try_cast("double")))
-    return out
+    """The first ``count`` fields as doubles; meaningful for valid lines only."""
+    return [t.try_cast("double") for t in line_texts(value, count)]
 
 
 def invalid_reason(value: Column | str, count: int = len(FILE_ORDER)) -> Column:
-    """First reason that makes a line invalid, or null for a valid line."""
+    """First reason that makes a line invalid, or null for a valid line.
+
+    blank (empty or only spaces and tabs), too_few_fields, bad_number (a
+    field not in number form), not_finite (a number whose double overflows).
+    """
     v = F.col(value) if isinstance(value, str) else value
-    parts = fields(v)
-    texts = [field_text(parts, i) for i in range(count)]
-    all_numbers = F.lit(True)
-    for t in texts:
-        all_numbers = all_numbers & is_number_text(t)
     all_finite = F.lit(True)
-    for t in texts:
-        all_finite = all_finite & is_finite(t.try_cast("double"))
+    for x in parsed_fields(v, count):
+        all_finite = all_finite & is_finite(x)
     return (
-        F.when(v.rlike(r"^[ \t]*$"), F.lit("blank"))
-        .when(F.size(parts) < count, F.lit("too_few_fields"))
-        .when(~all_numbers, F.lit("bad_number"))
+        F.when(v.rlike(BLANK_FORM), F.lit("blank"))
+        .when(F.size(fields(v)) < count, F.lit("too_few_fields"))
+        .when(~v.rlike(line_form(count)), F.lit("bad_number"))
         .when(~all_finite, F.lit("not_finite"))
     )
 

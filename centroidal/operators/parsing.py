@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.functions.numbers import (
-    fields, invalid_reason, line_texts, number_from_text, parsed_fields, reason_from_texts,
-)
+from centroidal.functions.numbers import invalid_reason, parsed_fields
 from centroidal.operators.numbering import with_row_keys
 from centroidal.schema import FILE_ORDER
 
@@ -24,17 +22,15 @@ def number_lines(lines: DataFrame, partition_by=None) -> DataFrame:
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``reason`` (null when valid) and the ten parsed fields X1..Y2.
 
-    The fields are split and trimmed once, then tested and cast from those
-    columns, so each line is scanned a single time.
+    X1..Y2 are meaningful for valid lines only. Validity is one regex pass
+    over the line, so a filter on ``reason`` stays cheap even where Spark
+    evaluates it next to the projection.
     """
-    texts = line_texts(value_col)
-    staged = lines.select("*", *[t.alias(f"_t{i}") for i, t in enumerate(texts)],
-                          F.size(fields(value_col)).alias("_nf"))
-    cols = [F.col(f"_t{i}") for i in range(len(FILE_ORDER))]
-    return staged.select(
-        *lines.columns,
-        reason_from_texts(F.col(value_col), F.col("_nf"), cols).alias("reason"),
-        *[number_from_text(t).alias(c) for t, c in zip(cols, FILE_ORDER)],
+    parsed = parsed_fields(value_col)
+    return lines.select(
+        "*",
+        invalid_reason(value_col).alias("reason"),
+        *[p.alias(c) for p, c in zip(parsed, FILE_ORDER)],
     )
 
 
