@@ -25,13 +25,16 @@ def _append(df: DataFrame, path: str, checkpoint: str):
 
 
 def _complete(df: DataFrame, path: str, checkpoint: str):
-    """A running aggregate whose full current result replaces the table each batch.
+    """A running aggregate whose full current result is appended per batch.
 
     The counts live in the checkpointed state store, so a restart resumes
-    them; a replayed batch rewrites the same result.
+    them. Each batch appends its whole result tagged with the batch id;
+    readers take the latest batch (see :func:`_latest`). A replayed batch
+    appends the same rows again, which the reader removes, and nothing
+    already written is ever deleted.
     """
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(int(batch_id))).write.mode("append").parquet(path)
 
     return (
         df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
@@ -39,6 +42,13 @@ def _complete(df: DataFrame, path: str, checkpoint: str):
     )
 
 
+def _latest(spark: SparkSession, path: str, columns) -> DataFrame:
+    """The rows of the latest batch appended by :func:`_complete`, once each."""
+    stored = spark.read.parquet(path)
+    last = stored.agg(F.max("_batch")).first()[0]
+    return stored.filter(F.col("_batch") == last).select(*columns).dropDuplicates()
+
+
 def _fixed_set(spark: SparkSession, data_dir: str, run_id: str | None) -> list:
     snaps = snapshots(spark, data_dir)
     return load_set(snaps, resolve_run(snaps, run_id))
@@ -92,7 +102,7 @@ def stream_cluster_counts(spark: SparkSession, data_dir: str, run_id: str | None
     counts = assign(with_line_vector(lines), cents).groupBy("site", "cluster_id").agg(
         F.count(F.lit(1)).alias("lines"))
     drain(_complete(counts, base, ck))
-    return spark.read.parquet(base).select("site", "cluster_id", "lines")
+    return _latest(spark, base, ["site", "cluster_id", "lines"])
 
 
 def stream_invalid_line_counts(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -109,7 +119,7 @@ def stream_invalid_line_counts(spark: SparkSession, data_dir: str, output: str |
     q2 = _append(bad, f"{base}/quarantine", f"{ck}/quarantine")
     drain(q1)
     drain(q2)
-    return spark.read.parquet(f"{base}/counts").select("site", "reason", "lines")
+    return _latest(spark, f"{base}/counts", ["site", "reason", "lines"])
 
 
 def stream_daily_site_counts(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -126,7 +136,7 @@ def stream_daily_site_counts(spark: SparkSession, data_dir: str, output: str | N
     valid = lines.filter(invalid_reason("value").isNull()).withColumn("day", file_date(F.col("file_path")))
     counts = valid.groupBy("day", "site").agg(F.count(F.lit(1)).alias("valid_lines"))
     drain(_complete(counts, base, ck))
-    return spark.read.parquet(base).select("day", "site", "valid_lines")
+    return _latest(spark, base, ["day", "site", "valid_lines"])
 
 
 def stream_minibatch_centroids(spark: SparkSession, data_dir: str, run_id: str | None = None,
@@ -146,16 +156,30 @@ def stream_minibatch_centroids(spark: SparkSession, data_dir: str, run_id: str |
     ck = checkpoint_for(spark, checkpoint, "stream-minibatch")
     snaps = snapshots(spark, data_dir)
     run = resolve_run(snaps, run_id)
+    state_path = f"{base}/state"
     start = load_set_frame(snaps, run).select(
         "cluster_id", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("weight"), "centroid",
         F.lit(-1).alias("batch"))
-    start.write.mode("overwrite").parquet(f"{base}/state/batch=-1")
     width = len(VECTOR_ORDER)
 
+    def read_state(before: int | None):
+        try:
+            stored = spark.read.parquet(state_path)
+        except Exception:
+            stored = None
+        if stored is None or (before is not None and stored.filter(F.col("batch") < before).first() is None):
+            stored = start
+        if before is not None:
+            stored = stored.filter(F.col("batch") < before)
+        last = stored.agg(F.max("batch")).first()[0]
+        rows = stored.filter(F.col("batch") == last).collect()
+        by_id = {}
+        for r in rows:
+            by_id.setdefault(r["cluster_id"], r)
+        return [by_id[j] for j in sorted(by_id)]
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        state_all = spark.read.parquet(f"{base}/state")
-        prior = state_all.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-        state = state_all.filter(F.col("batch") == prior).orderBy("cluster_id").collect()
+        state = read_state(batch_id)
         cents = [list(r["centroid"]) for r in state]
         sums = assign(with_line_vector(batch), cents).groupBy("cluster_id").agg(
             F.count(F.lit(1)).alias("m"),
@@ -170,17 +194,17 @@ def stream_minibatch_centroids(spark: SparkSession, data_dir: str, run_id: str |
                 total = w + got["m"]
                 c = [(c[i] * w + got[f"s{i}"]) / total for i in range(width)]
                 w = total
-            rows.append((j, w, c, batch_id))
+            rows.append((j, w, c, int(batch_id)))
         spark.createDataFrame(rows, "cluster_id int, weight double, centroid array<double>, batch int") \
-            .drop("batch").write.mode("overwrite").parquet(f"{base}/state/batch={batch_id}")
+            .coalesce(1).write.mode("append").parquet(state_path)
 
     lines = table_stream(spark, data_dir, source, max_files_per_trigger)
     drain(lines.writeStream.option("checkpointLocation", ck).foreachBatch(step)
           .trigger(availableNow=True).start())
-    state_all = spark.read.parquet(f"{base}/state")
-    last = state_all.agg(F.max("batch")).first()[0]
-    return state_all.filter(F.col("batch") == last).select(
-        "cluster_id", F.col("weight").alias("n"), "centroid", F.col("batch").alias("batches"))
+    state = read_state(None)
+    return spark.createDataFrame(
+        [(r["cluster_id"], float(r["weight"]), list(r["centroid"]), int(r["batch"])) for r in state],
+        "cluster_id int, n double, centroid array<double>, batches int")
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -190,8 +214,8 @@ def ingest_landed_files(spark: SparkSession, data_dir: str, output: str | None =
 
     Landed rows are appended exactly once to ``output/landed`` (progress in
     the checkpoint, so a restart loads nothing twice); invalid rows also go
-    to ``output/quarantine``. The curated table ``output/curated`` then keeps,
-    per file, only its latest delivery (a later delivery replaces the whole
+    to ``output/quarantine``. The returned curated table keeps, per file,
+    only its latest delivery (a later delivery replaces the whole
     file, keys it lacks disappear), exact repeats once, valid lines parsed.
     """
     base = output_path(spark, output, "ingest")
@@ -206,7 +230,5 @@ def ingest_landed_files(spark: SparkSession, data_dir: str, output: str | None =
     latest = landed.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
     current = landed.join(latest, ["file_path", "landed_at"], "left_semi").dropDuplicates()
     parsed = dict(zip(FILE_ORDER, parsed_fields("value")))
-    curated = current.filter(invalid_reason("value").isNull()).select(
+    return current.filter(invalid_reason("value").isNull()).select(
         "file_path", "line_no", "site", "landed_at", *[parsed[c].alias(c) for c in FILE_ORDER])
-    curated.write.mode("overwrite").parquet(f"{base}/curated")
-    return spark.read.parquet(f"{base}/curated")
