@@ -2,6 +2,7 @@
 no row-at-a-time Python, pushed-down scans."""
 
 from centroidal.operators.assign import assign
+from centroidal.operators.features import valid_points
 from centroidal.plans.common import point_vectors
 from centroidal.plans.lines import line_quality_by_file
 from centroidal.plans.scoring import update_centroid_means
@@ -12,7 +13,7 @@ def plan(df):
 
 
 def test_assignment_does_not_shuffle(spark, small_dir):
-    pts = point_vectors(spark, small_dir)
+    pts = valid_points(spark.read.parquet(f"{small_dir}/point_rows.parquet"))
     text = plan(assign(pts, [[0.0] * 10, [1.0] * 10]))
     assert "Exchange" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
