@@ -140,10 +140,14 @@ class Lloyd:
 
     def __init__(self, points: DataFrame, *, group_col: str | None = None, id_col: str = "row_id",
                  features: str = "features", width: int | None = None, check_points: bool = True,
-                 unroll_limit: int = 128):
+                 unroll_limit: int = 128, shared: bool = False):
         self.spark = points.sparkSession
         self.group_col = group_col
         self.unroll_limit = unroll_limit
+        # shared: every run uses all points (no group column); see _shared_pass.
+        self.shared = shared
+        if shared and group_col is not None:
+            raise ValueError("shared runs use all points; drop group_col")
         if width is None:
             first = points.select(F.size(features)).first()
             if first is None:
@@ -175,6 +179,8 @@ class Lloyd:
 
     # One distributed pass: per (group, cluster) counts, sums, sse, fingerprints.
     def _pass(self, sets: Mapping) -> dict:
+        if self.shared:
+            return self._shared_pass(sets)
         kmax = max(len(c) for c in sets.values())
         w = self.width
         xs = [f"_x{i}" for i in range(w)]
@@ -236,6 +242,37 @@ class Lloyd:
             out.setdefault(r["_g"], []).append(r)
         return out
 
+    def _shared_pass(self, sets: Mapping) -> dict:
+        """All runs over the same points: each point finds its nearest centroid
+        in every run's set (array functions), and the per-run answers are
+        exploded into (run, cluster) rows and partially aggregated in the same
+        stage, so the points are cached once whatever the number of runs."""
+        w = self.width
+        xs = [f"_x{i}" for i in range(w)]
+        keys = list(sets)
+        lit_sets = "array(" + ", ".join(
+            "array(" + ", ".join("array(" + ", ".join(sql_double(v) for v in c) + ")" for c in sets[g]) + ")"
+            for g in keys) + ")"
+        best = ("transform(_sets, cs -> array_min(transform(cs, (c, j) -> named_struct('d', aggregate("
+                "zip_with(_f, c, (x, y) -> (x - y) * (x - y)), 0D, (s, v) -> s + v), 'id', j))))")
+        per_run = (
+            self.points.selectExpr("_id", *xs, f"array({', '.join(xs)}) AS _f", f"{lit_sets} AS _sets")
+            .selectExpr("_id", *xs, f"{best} AS _b")
+            .selectExpr("_id", *xs, "posexplode(_b) AS (_r, _m)")
+            .selectExpr("_r", "_id", *xs, "_m.id AS _c", "_m.d AS _d")
+        )
+        agg = per_run.groupBy("_r", "_c").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("_d").alias("sse"),
+            F.bit_xor(F.xxhash64("_id")).alias("h1"),
+            F.bit_xor(F.xxhash64("_id", F.lit(0x5EED))).alias("h2"),
+            *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)],
+        )
+        out: dict = {}
+        for r in agg.collect():
+            out.setdefault(keys[r["_r"]], []).append(r)
+        return out
+
     def evaluate(self, sets: Mapping) -> dict:
         """Per group: member counts and total squared distance under ``sets``."""
         res = self._pass(sets)

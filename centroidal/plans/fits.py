@@ -312,17 +312,13 @@ def distance_weighted_seed_fit(spark: SparkSession, data_dir: str, k: int = DEFA
     )
 
 
-def _replicated(points: DataFrame, keys: Sequence) -> DataFrame:
-    """The points once per key, tagged with it (each run gets its own copy)."""
-    return points.withColumn("_run", F.explode(F.array(*[F.lit(x) for x in keys])))
-
-
 def random_restart_best_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
                             restarts: int = 5, seed: int = 7) -> DataFrame:
-    """Several distance-weighted random starts fitted together; keep the lowest SSE."""
+    """Several distance-weighted random starts fitted together over one cached
+    copy of the points; keep the fit with the lowest SSE."""
     pts = point_vectors(spark, data_dir)
     seeds = {r: distance_weighted(pts, k, seed + r) for r in range(restarts)}
-    engine = Lloyd(_replicated(pts, list(range(restarts))), group_col="_run", width=len(VECTOR_ORDER))
+    engine = Lloyd(pts, width=len(VECTOR_ORDER), shared=True)
     try:
         results = engine.run(seeds, {r: RunSpec(k) for r in seeds})
         scores = engine.evaluate({r: res.centroids for r, res in results.items()})
@@ -346,13 +342,14 @@ def sampled_fit_then_assign(spark: SparkSession, data_dir: str, k: int = DEFAULT
 
 
 def k_sweep_inertia(spark: SparkSession, data_dir: str, k_max: int = 10) -> DataFrame:
-    """Fit k = 1..k_max together and report each fit's sum of squares."""
+    """Fit k = 1..k_max together (one pass per iteration serves every k, over
+    one cached copy of the points) and report each fit's sum of squares."""
     pts = point_vectors(spark, data_dir)
     n_points = pts.count()
     ks = [k for k in range(1, k_max + 1) if k <= n_points]
     seeds_all = first_k(pts, max(ks))
     seeds = {k: [v for _, v in seeds_all[:k]] for k in ks}
-    engine = Lloyd(_replicated(pts, ks), group_col="_run", width=len(VECTOR_ORDER))
+    engine = Lloyd(pts, width=len(VECTOR_ORDER), shared=True)
     try:
         results = engine.run(seeds, {k: RunSpec(k) for k in ks})
         scores = engine.evaluate({k: r.centroids for k, r in results.items()})

@@ -182,3 +182,23 @@ def test_matches_numpy_reference(spark):
     # Sum of squares never rises between updates.
     sse = [h.sse for h in result.history]
     assert all(b <= a + 1e-9 for a, b in zip(sse, sse[1:]))
+
+
+def test_shared_runs_match_separate_fits(spark):
+    from centroidal.operators.lloyd import Lloyd, RunSpec
+
+    rng = np.random.default_rng(9)
+    x = np.vstack([rng.normal(c, 1.5, size=(40, 2)) for c in (0, 5, 10)])
+    rows = [(i + 1, f"row{i + 1:04d}", [float(v) for v in p]) for i, p in enumerate(x)]
+    pts = spark.createDataFrame(rows, "row_id bigint, row_key string, features array<double>")
+    seeds = {k: [list(map(float, x[j])) for j in range(k)] for k in (1, 2, 3)}
+    engine = Lloyd(pts, width=2, shared=True)
+    try:
+        together = engine.run(seeds, {k: RunSpec(k) for k in seeds})
+    finally:
+        engine.close()
+    for k in seeds:
+        alone = fit(pts, k)
+        assert together[k].iterations == alone.iterations
+        assert together[k].sizes == alone.sizes
+        assert np.allclose(together[k].centroids, alone.centroids, atol=1e-9)
