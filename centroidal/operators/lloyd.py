@@ -20,6 +20,7 @@ centroid exactly.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -173,18 +174,41 @@ class Lloyd:
         if proj.rdd.getNumPartitions() < parallelism:
             proj = proj.repartition(parallelism)
         self.points = proj.persist(StorageLevel.MEMORY_AND_DISK)
+        self.view = f"centroidal_points_{uuid.uuid4().hex}"
+        self.points.createOrReplaceTempView(self.view)
 
     def close(self) -> None:
+        self.spark.catalog.dropTempView(self.view)
         self.points.unpersist()
 
     # One distributed pass: per (group, cluster) counts, sums, sse, fingerprints.
+    # The pass is one SQL statement over the cached points' temp view, so
+    # building it costs one call however wide the vectors are.
+    def _aggregate_sql(self, source: str, group: str) -> str:
+        xs = [f"_x{i}" for i in range(self.width)]
+        sums = ", ".join(f"sum({x}) AS s{i}" for i, x in enumerate(xs))
+        return (
+            f"SELECT {group} AS _grp, _c, count(1) AS n, sum(_d) AS sse, "
+            f"bit_xor(xxhash64(_id)) AS h1, bit_xor(xxhash64(_id, {0x5EED})) AS h2, {sums} "
+            f"FROM ({source}) GROUP BY {group}, _c"
+        )
+
+    def _collect(self, statement: str, key) -> dict:
+        out: dict = {}
+        for r in self.spark.sql(statement).collect():
+            out.setdefault(key(r["_grp"]), []).append(r)
+        return out
+
     def _pass(self, sets: Mapping) -> dict:
         if self.shared:
             return self._shared_pass(sets)
         kmax = max(len(c) for c in sets.values())
         w = self.width
         xs = [f"_x{i}" for i in range(w)]
+        cols = ", ".join(xs)
         size = len(sets) * kmax * w * 8
+        hint = "/*+ BROADCAST(t) */ " if size <= BROADCAST_LIMIT_BYTES else ""
+        gtype = self.group_type.simpleString()
         if kmax * w <= self.unroll_limit:
             # Centroid coordinates arrive as columns of a small VALUES table,
             # so every iteration generates the same code (compiled once) and
@@ -196,82 +220,55 @@ class Lloyd:
                 for j in range(kmax):
                     vals.extend(cents[j] if j < len(cents) else [None] * w)
                 rows.append("(" + ", ".join([sql_literal(gkey)] + [sql_double(v) for v in vals]) + ")")
-            table = self.spark.sql(
-                f"SELECT * FROM VALUES {', '.join(rows)} AS t(_g, {', '.join(names)})"
-            ).withColumn("_g", F.col("_g").cast(self.group_type))
-            dists = [
-                f"{distance_sql(xs, [f'_c{j}_{i}' for i in range(w)])} AS _d{j}" for j in range(kmax)
-            ]
-            joined = self.points.join(F.broadcast(table) if size <= BROADCAST_LIMIT_BYTES else table, "_g")
-            with_d = joined.selectExpr("_g", "_id", *xs, *dists)
+            dists = ", ".join(
+                f"{distance_sql(xs, [f'_c{j}_{i}' for i in range(w)])} AS _d{j}" for j in range(kmax))
             cid, d = nearest_sql([f"_d{j}" for j in range(kmax)])
-            assigned = with_d.selectExpr("_g", "_id", *xs, f"{cid} AS _c", f"{d} AS _d")
+            joined = (
+                f"SELECT {hint}p._g, p._id, {', '.join('p.' + x for x in xs)}, {dists} "
+                f"FROM {self.view} p JOIN (SELECT CAST(_g AS {gtype}) AS _g, {', '.join(names)} "
+                f"FROM VALUES {', '.join(rows)} AS v(_g, {', '.join(names)})) t ON p._g = t._g"
+            )
+            source = f"SELECT _g, _id, {cols}, {cid} AS _c, {d} AS _d FROM ({joined})"
         else:
             # Wide sets: each group's centroids as one array; the distance
             # loops run in array functions, keeping the plan small.
             best = ("array_min(transform(_cents, (c, j) -> named_struct('d', aggregate("
                     "zip_with(_f, c, (x, y) -> (x - y) * (x - y)), 0D, (s, v) -> s + v), 'id', j)))")
-            if len(sets) == 1 and self.group_col is None:
-                (cents,) = sets.values()
-                lit_set = "array(" + ", ".join(
+            def arr(cents):
+                return "array(" + ", ".join(
                     "array(" + ", ".join(sql_double(v) for v in c) + ")" for c in cents) + ")"
-                base = self.points.selectExpr("_g", "_id", *xs, f"{lit_set} AS _cents")
-            else:
-                rows = [(gkey, [[float(v) for v in c] for c in cents]) for gkey, cents in sets.items()]
-                schema = T.StructType([
-                    T.StructField("_g", self.group_type),
-                    T.StructField("_cents", T.ArrayType(T.ArrayType(T.DoubleType()))),
-                ])
-                table = self.spark.createDataFrame(rows, schema)
-                table = F.broadcast(table) if size <= BROADCAST_LIMIT_BYTES else table
-                base = self.points.join(table, "_g")
-            assigned = (
-                base.selectExpr("_g", "_id", "_cents", *xs, f"array({', '.join(xs)}) AS _f")
-                .selectExpr("_g", "_id", *xs, f"{best} AS _b")
-                .selectExpr("_g", "_id", *xs, "_b.id AS _c", "_b.d AS _d")
+            rows = ", ".join(f"({sql_literal(g)}, {arr(c)})" for g, c in sets.items())
+            base = (
+                f"SELECT {hint}p._g, p._id, {', '.join('p.' + x for x in xs)}, t._cents, "
+                f"array({', '.join('p.' + x for x in xs)}) AS _f "
+                f"FROM {self.view} p JOIN (SELECT CAST(_g AS {gtype}) AS _g, _cents "
+                f"FROM VALUES {rows} AS v(_g, _cents)) t ON p._g = t._g"
             )
-        agg = assigned.groupBy("_g", "_c").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("_d").alias("sse"),
-            F.bit_xor(F.xxhash64("_id")).alias("h1"),
-            F.bit_xor(F.xxhash64("_id", F.lit(0x5EED))).alias("h2"),
-            *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)],
-        )
-        out: dict = {}
-        for r in agg.collect():
-            out.setdefault(r["_g"], []).append(r)
-        return out
+            source = (
+                f"SELECT _g, _id, {cols}, _b.id AS _c, _b.d AS _d FROM "
+                f"(SELECT _g, _id, {cols}, {best} AS _b FROM ({base}))"
+            )
+        return self._collect(self._aggregate_sql(source, "_g"), lambda g: g)
 
     def _shared_pass(self, sets: Mapping) -> dict:
         """All runs over the same points: each point finds its nearest centroid
         in every run's set (array functions), and the per-run answers are
         exploded into (run, cluster) rows and partially aggregated in the same
         stage, so the points are cached once whatever the number of runs."""
-        w = self.width
-        xs = [f"_x{i}" for i in range(w)]
+        xs = [f"_x{i}" for i in range(self.width)]
+        cols = ", ".join(xs)
         keys = list(sets)
         lit_sets = "array(" + ", ".join(
             "array(" + ", ".join("array(" + ", ".join(sql_double(v) for v in c) + ")" for c in sets[g]) + ")"
             for g in keys) + ")"
         best = ("transform(_sets, cs -> array_min(transform(cs, (c, j) -> named_struct('d', aggregate("
                 "zip_with(_f, c, (x, y) -> (x - y) * (x - y)), 0D, (s, v) -> s + v), 'id', j))))")
-        per_run = (
-            self.points.selectExpr("_id", *xs, f"array({', '.join(xs)}) AS _f", f"{lit_sets} AS _sets")
-            .selectExpr("_id", *xs, f"{best} AS _b")
-            .selectExpr("_id", *xs, "posexplode(_b) AS (_r, _m)")
-            .selectExpr("_r", "_id", *xs, "_m.id AS _c", "_m.d AS _d")
-        )
-        agg = per_run.groupBy("_r", "_c").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("_d").alias("sse"),
-            F.bit_xor(F.xxhash64("_id")).alias("h1"),
-            F.bit_xor(F.xxhash64("_id", F.lit(0x5EED))).alias("h2"),
-            *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)],
+        source = (
+            f"SELECT _r, _id, {cols}, _m.id AS _c, _m.d AS _d FROM ("
+            f"SELECT _id, {cols}, posexplode({best}) AS (_r, _m) FROM ("
+            f"SELECT _id, {cols}, array({cols}) AS _f, {lit_sets} AS _sets FROM {self.view}))"
         )
-        out: dict = {}
-        for r in agg.collect():
-            out.setdefault(keys[r["_r"]], []).append(r)
-        return out
+        return self._collect(self._aggregate_sql(source, "_r"), lambda r: keys[r])
 
     def evaluate(self, sets: Mapping) -> dict:
         """Per group: member counts and total squared distance under ``sets``."""
