@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<job>.sql`` reads the input tables as views named after them. A line
 ``-- include: <fragment>`` is replaced by the fragment's text, which holds
@@ -24,5 +24,5 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have expected-result SQL."""
     return sorted(p.stem for p in HERE.glob("*.sql"))

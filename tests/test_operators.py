@@ -148,7 +148,7 @@ def test_union_sources_prunes(spark):
 
 
 def numpy_lloyd(x, k, tol=0.1, max_iter=100):
-    """Independent reference: first-k seeds, nested shift, exact keep for empty clusters."""
+    """Independent NumPy version: first-k seeds, nested shift, exact keep for empty clusters."""
     cents = x[:k].copy()
     for it in range(1, max_iter + 1):
         d = ((x[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
@@ -166,7 +166,7 @@ def numpy_lloyd(x, k, tol=0.1, max_iter=100):
     return cents, np.bincount(lab, minlength=k), max_iter
 
 
-def test_matches_numpy_reference(spark):
+def test_matches_numpy_version(spark):
     rng = np.random.default_rng(5)
     x = np.vstack([rng.normal(c, 1.0, size=(60, 3)) for c in (0, 6, 12)])
     rows = [(i + 1, f"row{i + 1:04d}", [float(v) for v in p]) for i, p in enumerate(x)]
