@@ -185,40 +185,18 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_id: str | None =
     return fit_frame(spark, result)
 
 
-def request_points(spark: SparkSession, lines: DataFrame, requests: list) -> DataFrame:
-    """Points of every request, tagged ``run_id``: the request site's valid lines
-    numbered within the site, or all valid lines numbered over all sites."""
-    parts = []
-    site_runs = [(r["run_id"], r["site"]) for r in requests if r["site"] is not None]
-    all_runs = [r["run_id"] for r in requests if r["site"] is None]
-    if site_runs:
-        by_site = with_line_vector(number_lines(lines, partition_by=["site"]))
-        runs = spark.createDataFrame(site_runs, "run_id string, site string")
-        parts.append(by_site.join(F.broadcast(runs), "site").select("run_id", "row_id", "row_key", "features"))
-    if all_runs:
-        numbered = with_line_vector(number_lines(lines))
-        parts.append(numbered.select(
-            F.explode(F.array(*[F.lit(r) for r in all_runs])).alias("run_id"), "row_id", "row_key", "features"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def run_fit_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Validate the fit requests and run every valid one on its site's landed lines.
-
-    All runs are fitted together; a request with fewer valid lines than k
-    fails alone. Final centroids are stored under ``output/run_id=<id>``.
-    """
-    base = output_path(spark, output, "fit-runs")
-    checked = validated_requests(table(spark, data_dir, "fit_runs"))
-    requests = checked.filter("valid").collect()
-    if len(requests) > 100000:
-        raise ValueError("too many requests for one batch")
-    if not requests:
-        return spark.createDataFrame([], "run_id string, cluster_id int, n bigint, centroid array<double>, iterations int, converged boolean")
-    points = request_points(spark, table(spark, data_dir, "energy_lines"), requests).persist()
+def site_request_points(spark: SparkSession, lines: DataFrame, requests: list) -> DataFrame:
+    """Points of the site requests, tagged ``run_id``: each request site's valid
+    lines numbered within the site (a line belongs to one site, so no copies
+    unless two requests name the same site)."""
+    site_runs = [(r["run_id"], r["site"]) for r in requests]
+    by_site = with_line_vector(number_lines(lines, partition_by=["site"]))
+    runs = spark.createDataFrame(site_runs, "run_id string, site string")
+    return by_site.join(F.broadcast(runs), "site").select("run_id", "row_id", "row_key", "features")
+
+
+def _fit_site_requests(spark, lines, requests) -> dict:
+    points = site_request_points(spark, lines, requests).persist()
     try:
         counts = dict(points.groupBy("run_id").count().collect())
         runnable = [r for r in requests if counts.get(r["run_id"], 0) >= r["k"]]
@@ -228,14 +206,67 @@ def run_fit_requests(spark: SparkSession, data_dir: str, output: str | None = No
             if group:
                 seeds.update(first_k_per_group(
                     points.filter(F.col("run_id").isin(list(group))), "run_id", group, order))
+        if not seeds:
+            return {}
         specs = {r["run_id"]: RunSpec(r["k"], r["max_iter"], r["tol"], r["stop_rule"]) for r in runnable}
         engine = Lloyd(points, group_col="run_id", width=len(VECTOR_ORDER))
         try:
-            results = engine.run(seeds, {g: specs[g] for g in seeds})
+            return engine.run(seeds, {g: specs[g] for g in seeds})
+        finally:
+            engine.close()
+    finally:
+        points.unpersist()
+
+
+def _fit_all_site_requests(spark, lines, requests) -> dict:
+    """Requests over all sites share one cached copy of the globally numbered
+    lines; every pass serves all of them."""
+    from centroidal.operators.seeding import first_k
+
+    points = with_line_vector(number_lines(lines)).select("row_id", "row_key", "features").persist()
+    try:
+        n_points = points.count()
+        runnable = [r for r in requests if r["k"] <= n_points]
+        seeds = {}
+        for order in SEED_ORDERS:
+            wanted = [r for r in runnable if r["seed_order"] == order]
+            if wanted:
+                rows = first_k(points, max(r["k"] for r in wanted), order)
+                for r in wanted:
+                    seeds[r["run_id"]] = [v for _, v in rows[: r["k"]]]
+        if not seeds:
+            return {}
+        specs = {r["run_id"]: RunSpec(r["k"], r["max_iter"], r["tol"], r["stop_rule"]) for r in runnable}
+        engine = Lloyd(points, width=len(VECTOR_ORDER), shared=True)
+        try:
+            return engine.run(seeds, {g: specs[g] for g in seeds})
         finally:
             engine.close()
     finally:
         points.unpersist()
+
+
+def run_fit_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Validate the fit requests and run every valid one on its site's landed lines.
+
+    Site requests are fitted together on their sites' lines; requests over
+    all sites are fitted together over one copy of all lines. A request with
+    fewer valid lines than k fails alone. Final centroids are stored under
+    ``output/run_id=<id>``.
+    """
+    base = output_path(spark, output, "fit-runs")
+    checked = validated_requests(table(spark, data_dir, "fit_runs"))
+    requests = checked.filter("valid").collect()
+    if len(requests) > 100000:
+        raise ValueError("too many requests for one batch")
+    lines = table(spark, data_dir, "energy_lines")
+    results = {}
+    site_requests = [r for r in requests if r["site"] is not None]
+    all_requests = [r for r in requests if r["site"] is None]
+    if site_requests:
+        results.update(_fit_site_requests(spark, lines, site_requests))
+    if all_requests:
+        results.update(_fit_all_site_requests(spark, lines, all_requests))
     out = grouped_frame(spark, results, "run_id", T.StringType())
     out.write.mode("errorifexists").partitionBy("run_id").parquet(f"{base}/centroids")
     return out
