@@ -1,15 +1,48 @@
-"""Resuming a stopped run twice from the same snapshot store gives one answer."""
+"""A stopped run, resumed from its stored iterations, ends where an
+uninterrupted fit ends; resuming again changes nothing."""
+
+import datetime as dt
 
 import numpy as np
 
+from centroidal.operators.lloyd import fit
+from centroidal.plans.common import point_vectors
 from centroidal.plans.jobs import resume_stopped_run
+from centroidal.schema import SNAPSHOT_SCHEMA
+
+
+def test_resume_reaches_uninterrupted_fit(spark, small_dir, tmp_out):
+    data = f"{tmp_out}/tables"
+    spark.read.parquet(f"{small_dir}/point_rows.parquet").write.parquet(f"{data}/point_rows.parquet")
+    pts = point_vectors(spark, data)
+    when = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    stored = []
+
+    def keep(sets):
+        for _, (iteration, cents, sizes) in sets.items():
+            stored.extend(("fr-00001", iteration, j, c, sizes[j], when) for j, c in enumerate(cents))
+
+    partial = fit(pts, 3, max_iter=2, on_iteration=keep)
+    stored.extend(("fr-00001", 0, j, c, None, when) for j, c in enumerate(partial.seeds))
+    spark.createDataFrame(stored, SNAPSHOT_SCHEMA).write.parquet(f"{data}/centroid_snapshots.parquet")
+    # A made-up request row for the stopped run; defaults apply to its nulls.
+    spark.createDataFrame(
+        [("fr-00001", None, 3, None, None, "nested", "row_key", when, "stopped")],
+        "run_id string, site string, k int, max_iter int, tol double, stop_rule string, "
+        "seed_order string, submitted_at timestamp, status string",
+    ).write.parquet(f"{data}/fit_runs.parquet")
 
+    whole = fit(pts, 3)
+    assert whole.iterations > 2
+    store = f"{tmp_out}/store"
+    first = sorted(resume_stopped_run(spark, data, "fr-00001", store=store).collect(), key=lambda r: r.cluster_id)
+    assert [r.n for r in first] == whole.sizes
+    assert {r.iterations for r in first} == {whole.iterations}
+    assert {r.converged for r in first} == {whole.converged}
+    assert np.allclose([r.centroid for r in first], whole.centroids, atol=1e-9)
+    assert spark.read.parquet(store).select("iteration").distinct().count() == whole.iterations - 2
 
-def test_second_restart_changes_nothing(spark, small_dir, tmp_out):
-    store = f"{tmp_out}/snapshots"
-    first = sorted(resume_stopped_run(spark, small_dir, store=store).collect(), key=lambda r: r.cluster_id)
-    second = sorted(resume_stopped_run(spark, small_dir, store=store).collect(), key=lambda r: r.cluster_id)
-    assert [r.n for r in first] == [r.n for r in second]
-    assert [r.iterations for r in first] == [r.iterations for r in second]
-    assert [r.converged for r in first] == [r.converged for r in second]
-    assert np.allclose([r.centroid for r in first], [r.centroid for r in second], atol=0.0)
+    second = sorted(resume_stopped_run(spark, data, "fr-00001", store=store).collect(), key=lambda r: r.cluster_id)
+    assert [r.n for r in second] == [r.n for r in first]
+    assert [r.iterations for r in second] == [r.iterations for r in first]
+    assert np.allclose([r.centroid for r in second], [r.centroid for r in first], atol=0.0)
