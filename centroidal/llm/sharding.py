@@ -76,7 +76,7 @@ def balanced_shards(rows: DataFrame, shards: int, *, link: str, key: list[str],
     fills several. ``key`` columns fix the order; rows equal in all of them may
     swap places. An empty input gives an empty result.
     """
-    extra = [c for c in rows.columns if c not in (link, *key)]
+    extra = [c for c in rows.columns if c not in (link, *key) and c.lower() not in ("shard", "slot")]
     base = staged(rows.select(F.xxhash64(link).alias("link"), F.struct(*key).alias("key"),
                               F.struct(link, *extra).alias("rest")), "shard-rows")
     placed = staged(running_total(base, F.lit(1), ["link"], ["key"], name="place", total="members"), "shard-groups")
