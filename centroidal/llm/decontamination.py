@@ -154,7 +154,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, all columns kept."""
     leaks = staged(leaked_items(docs, benchmark).select(
         F.col("doc_id").alias("of"), F.col("text_hash").alias("hash")).distinct(), "leaks")
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("hash")), "left_anti")
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["of"]) & (F.xxhash64(docs["text"]) == leaks["hash"]), "left_anti")
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,6 +188,16 @@ def with_language(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return docs.withColumn("guess", language_scorer(docs.sparkSession, pieces, langs, probs)("text"))
 
 
+def documents_in_known_languages(docs: DataFrame, least: float = 0.4, vocabulary: str | None = None) -> DataFrame:
+    """The rows of ``docs`` whose language is clear, all columns kept.
+
+    Texts without a letter go, and texts so short that no language stands out.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "lang")
+    return with_language(rows, vocabulary).filter(
+        (F.col("guess.lang") != UNKNOWN) & (F.col("guess.score") >= least)).select("row.*")
+
+
 def identify_languages(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """The predicted language of every document: doc_id, held_out, lang_pred, score."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")

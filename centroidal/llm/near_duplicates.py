@@ -188,9 +188,13 @@ def without_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 8
     keys = groups.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"), F.max(stays).alias("stays"))
     keys = staged(keys.filter("n > 1 or not stays").select(
         F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "stays"), "left-out")
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("hash"))
-    once = docs.join(keys.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(keys, same, "left_anti").unionByName(once)
+
+    def matches(other: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(other["of"]) & (F.xxhash64(docs["text"]) == other["hash"])
+
+    repeated = keys.filter("stays")
+    once = docs.join(repeated, matches(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(keys, matches(keys), "left_anti").unionByName(once)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,25 @@ def text_size() -> Column:
     return (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
 
 
+def sharded_rows(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """Every row of ``docs`` with its ``shard`` and ``slot``, equal texts together.
+
+    Texts move once: shards are found from hashes, then each copy of a row takes
+    one of the places found for its id and text. Columns that are already named
+    shard or slot are replaced.
+    """
+    key = [F.col("doc_id").alias("of"), F.xxhash64("text").alias("hash")]
+    places = balanced_shards(docs.select(*key, F.xxhash64("text").alias("text_hash")),
+                             shards, link="text_hash", key=["of", "hash"])
+    places = places.groupBy("of", "hash").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places"))
+    names = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
+    copy = F.row_number().over(Window.partitionBy("id", "text_hash").orderBy(F.lit(0)))
+    rows = docs.select(F.struct(*names).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    return rows.withColumn("copy", copy).join(
+        places, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash"))).withColumn(
+        "place", F.element_at("places", F.col("copy"))).select("row.*", "place.shard", "place.slot")
+
+
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
     """All documents in ``shards`` shards of equal row counts, equal texts together.
 
