@@ -234,23 +234,23 @@ def without_later_copies(docs: DataFrame) -> DataFrame:
             later[order] = docs[order] > first
             places = block.at[some].astype(np.uint32)
             if later.any():
-                out.append((-1, row.block, pack(places[later]), pack(masks[later]), None, None))
+                out.append((-1 - row.block, row.block, pack(places[later]), pack(masks[later]), None, None))
             out.append((bucket, row.block, pack(places[~later]), pack(masks[~later]), pack(docs[~later]), pack(contexts[~later])))
         return pd.DataFrame(out, columns=["bucket", "block", "places", "masks", "docs", "contexts"])
 
     near = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(
         surroundings, "bucket long, block long, places binary, masks binary, docs binary, contexts binary")
-    near = staged(near, "anchor-surroundings")
 
     def match(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["bucket"].iloc[0] < 0:  # known already; has a bucket of its own
+            return rows[["block", "places", "masks"]]
         masks = [unpack(m, "u8") for m in rows["masks"]]
         contexts = np.concatenate([unpack(c, "u1").reshape(-1, CONTEXT) for c in rows["contexts"]])
         gone = earlier_copies(contexts, np.concatenate([unpack(d, "i8") for d in rows["docs"]]), np.concatenate(masks))
         parts = np.split(gone, np.cumsum([len(m) for m in masks])[:-1])
         return pd.DataFrame({"block": rows["block"], "places": rows["places"], "masks": [pack(p) for p in parts]})
 
-    found = near.filter("bucket >= 0").groupBy("bucket").applyInPandas(match, "block long, places binary, masks binary")
-    found = found.unionByName(near.filter("bucket < 0").select("block", "places", "masks"))
+    found = near.groupBy("bucket").applyInPandas(match, "block long, places binary, masks binary")
 
     def cut(rows: pd.DataFrame, removed: pd.DataFrame) -> pd.DataFrame:
         out = []
