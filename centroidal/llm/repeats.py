@@ -14,7 +14,7 @@ only the surroundings of the others are sorted, bucket by bucket.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -140,6 +140,50 @@ def by_bucket(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
             yield int(buckets[low]), slice(low, high)
 
 
+def shared_keys(blocks: DataFrame, keys_of: Callable) -> DataFrame:
+    """The keys of each block that occur in several documents of all blocks.
+
+    ``keys_of`` gives a block's keys (see ``gram_keys``) and their documents. A
+    block sends each key once, or twice if two of its own documents have it, so
+    no key is hot. Columns: block, bucket, keys (32-bit numbers).
+    """
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                keys, docs = keys_of(row)
+                order = np.lexsort((docs, keys))
+                keys, docs = keys[order], docs[order]
+                twice = np.unique(keys[1:][(keys[1:] == keys[:-1]) & (docs[1:] != docs[:-1])])
+                sent = np.sort(np.concatenate([np.unique(keys), twice]))
+                yield pd.DataFrame([(b, row.block, sent[s].astype(np.uint32).tobytes()) for b, s in by_bucket(sent)],
+                                   columns=["bucket", "block", "keys"])
+
+    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [np.frombuffer(k, np.uint32) for k in rows["keys"]]
+        keys = np.sort(np.concatenate(parts))
+        shared = np.unique(keys[1:][keys[1:] == keys[:-1]])
+        if not len(shared):
+            return pd.DataFrame({"block": [], "bucket": [], "keys": []})
+        kept = [np.unique(p[shared[np.minimum(np.searchsorted(shared, p), len(shared) - 1)] == p]) for p in parts]
+        found = pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "keys": [k.tobytes() for k in kept]})
+        return found[[len(k) > 0 for k in kept]]
+
+    return blocks.mapInPandas(send, "bucket long, block long, keys binary").groupBy("bucket").applyInPandas(
+        repeated, "block long, bucket long, keys binary")
+
+
+def is_shared(keys: np.ndarray, lists: pd.DataFrame) -> np.ndarray:
+    """Which keys are in a block's rows of ``shared_keys``."""
+    wanted = np.sort(np.concatenate([np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(b << 32)
+                                     for b, k in zip(lists["bucket"], lists["keys"], strict=True)]))
+    return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+
+
+def text_bytes(blocks: DataFrame) -> int:
+    """Bytes of all texts in ``blocks``."""
+    return blocks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda n, x: n + x))).first()[0] or 0
+
+
 def window_masks(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """A bit for each string over an anchor that lies in the document; bit 0 starts ``BEFORE`` bytes ahead."""
     one = np.uint64(1)
@@ -180,43 +224,20 @@ def without_later_copies(docs: DataFrame) -> DataFrame:
     Rows that repeat an id never remove bytes of each other.
     """
     blocks = blocks_of(docs)
-    total = blocks.select(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda n, x: n + x))).first()[0] or 0
-    buckets = 64 + total // BUCKET_BYTES
-
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                block = Block(row, buckets)
-                order = np.lexsort((block.doc, block.keys))
-                keys, docs = block.keys[order], block.doc[order]
-                # Two of a key are enough to show that it is in several documents.
-                new = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else keys.astype(bool)
-                other = np.concatenate([[False], (keys[1:] == keys[:-1]) & (docs[1:] != docs[:-1])]) if len(keys) else new
-                twice = np.unique(keys[other])
-                sent = np.sort(np.concatenate([keys[new], twice]))
-                yield pd.DataFrame([(b, row.block, sent[s].astype(np.uint32).tobytes()) for b, s in by_bucket(sent)],
-                                   columns=["bucket", "block", "keys"])
+    buckets = 64 + text_bytes(blocks) // BUCKET_BYTES
 
-    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(k, np.uint32) for k in rows["keys"]]
-        keys = np.sort(np.concatenate(parts))
-        shared = np.unique(keys[1:][keys[1:] == keys[:-1]])
-        if not len(shared):
-            return pd.DataFrame({"block": [], "bucket": [], "keys": []})
-        kept = [np.unique(p[shared[np.minimum(np.searchsorted(shared, p), len(shared) - 1)] == p]) for p in parts]
-        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"], "keys": [k.tobytes() for k in kept]})[[len(k) > 0 for k in kept]]
+    def grams(row) -> tuple[np.ndarray, np.ndarray]:
+        block = Block(row, buckets)
+        return block.keys, block.doc
 
-    shared = blocks.mapInPandas(grams, "bucket long, block long, keys binary").groupBy("bucket").applyInPandas(
-        repeated, "block long, bucket long, keys binary")
+    shared = shared_keys(blocks, grams)
 
     def surroundings(rows: pd.DataFrame, lists: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(lists):
             return pd.DataFrame(columns=["bucket", "block", "places", "masks", "docs", "contexts"])
         row = next(rows.itertuples())
         block = Block(row, buckets)
-        wanted = np.sort(np.concatenate([np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(b << 32)
-                                         for b, k in zip(lists["bucket"], lists["keys"], strict=True)]))
-        chosen = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, block.keys), len(wanted) - 1)] == block.keys)
+        chosen = np.flatnonzero(is_shared(block.keys, lists))
         chosen = chosen[np.argsort(block.keys[chosen], kind="stable")]
         out = []
         for bucket, part in by_bucket(block.keys[chosen]):
