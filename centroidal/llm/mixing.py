@@ -48,9 +48,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS,
     by_limit = everything.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
     before, onward = by_limit.rowsBetween(Window.unboundedPreceding, -1), by_limit.rowsBetween(0, Window.unboundedFollowing)
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0))) / F.sum("weight").over(onward)
-    rows = rows.withColumn("level", level).withColumn(
-        "level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct(
-            (F.col("limit") / F.col("weight")).alias("at"), "level"))).over(everything)["level"])
+    rows = rows.withColumn("level", level).withColumn("nr", F.row_number().over(by_limit)).withColumn(
+        "level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct("nr", "level"))).over(everything)["level"])
     return rows.select("source", "source_size", F.least(
         F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target"))
 

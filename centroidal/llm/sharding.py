@@ -31,8 +31,8 @@ def propagate(cells: DataFrame, capacity: list[int], rounds: int) -> DataFrame:
 
     ``cells`` has one row per ``link`` and ``shard`` with the number ``n`` of
     members there; a group of any size is a few rows. Per round, every cell asks
-    to join the group's fullest shard that can still change, and quotas cap the
-    moves. Stops when nothing moves or after ``rounds`` rounds. Only totals per
+    to join the group's fullest shard that has room, and quotas cap the moves.
+    Small groups go first, because large ones find room in several shards. Stops when nothing moves or after ``rounds`` rounds. Only totals per
     pair of shards reach the driver.
     """
     shards = len(capacity)
@@ -41,11 +41,12 @@ def propagate(cells: DataFrame, capacity: list[int], rounds: int) -> DataFrame:
         room = [capacity[s] - filled.get(s, 0) for s in range(shards)]
         group = Window.partitionBy("link")
         rank = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
-        # A shard whose members would all stay put offers no place.
+        # A group gathers in its fullest shard with room; without any, members can only swap places.
         best = cells.withColumn("rank", rank).withColumn(
             "first", F.max("rank").over(group)).withColumn(
             "open", F.max(F.when(F.element_at(F.lit(room), F.col("shard") + 1) > 0, F.col("rank"))).over(group))
-        target = F.when(F.col("open") > F.col("rank"), F.col("open.shard")).when(
+        gathers = (F.col("open.shard") != F.col("shard")) & (F.col("open.n") >= F.col("n"))
+        target = F.when(gathers, F.col("open.shard")).when(
             F.col("first") > F.col("rank"), F.col("first.shard"))
         asked = staged(best.select("link", "shard", "n", target.alias("to")), "label-moves")
         wanted = {(r["shard"], r["to"]): r["n"] for r in asked.filter("to is not null").groupBy(
@@ -55,7 +56,7 @@ def propagate(cells: DataFrame, capacity: list[int], rounds: int) -> DataFrame:
             break
         limits = F.create_map(*[F.lit(x) for (a, b), n in quota.items() for x in (a * shards + b, n)])
         movers = running_total(
-            asked.filter("to is not null").withColumn("size_class", -F.floor(F.log2("n")).cast("int")),
+            asked.filter("to is not null").withColumn("size_class", F.floor(F.log2("n")).cast("int")),
             F.col("n"), ["shard", "to"], ["link"], order=["size_class"])
         limit = F.coalesce(F.try_element_at(limits, F.col("shard") * shards + F.col("to")), F.lit(0))
         moved = movers.withColumn("go", F.greatest(F.lit(0), F.least(F.col("n"), limit - F.col("before"))))
