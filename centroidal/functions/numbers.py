@@ -46,10 +46,6 @@ def field_text(parts: Column, i: int) -> Column:
     return F.trim(F.get(parts, i))
 
 
-def is_number_text(text: Column) -> Column:
-    """True when the trimmed field has the accepted number form."""
-    return F.coalesce(text.rlike(NUMBER_FORM), F.lit(False))
-
 
 def is_finite(x: Column) -> Column:
     """True for a non-null finite double (NaN compares above infinity in Spark)."""

@@ -170,9 +170,6 @@ class Lloyd:
             proj = proj.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
         proj = proj.drop("_w")
         self.group_type = proj.schema["_g"].dataType
-        parallelism = self.spark.sparkContext.defaultParallelism
-        if proj.rdd.getNumPartitions() < parallelism:
-            proj = proj.repartition(parallelism)
         self.points = proj.persist(StorageLevel.MEMORY_AND_DISK)
         self.view = f"centroidal_points_{uuid.uuid4().hex}"
         self.points.createOrReplaceTempView(self.view)
@@ -206,8 +203,13 @@ class Lloyd:
         w = self.width
         xs = [f"_x{i}" for i in range(w)]
         cols = ", ".join(xs)
-        size = len(sets) * kmax * w * 8
-        hint = "/*+ BROADCAST(t) */ " if size <= BROADCAST_LIMIT_BYTES else ""
+        if len(sets) > 1 and len(sets) * kmax * w * 8 > BROADCAST_LIMIT_BYTES:
+            # Too large to broadcast at once: half the groups at a time, so that
+            # points never have to be shuffled by group.
+            groups = list(sets)
+            half = len(groups) // 2
+            return self._pass({g: sets[g] for g in groups[:half]}) | self._pass({g: sets[g] for g in groups[half:]})
+        hint = "/*+ BROADCAST(t) */ "
         gtype = self.group_type.simpleString()
         if kmax * w <= self.unroll_limit:
             # Centroid coordinates arrive as columns of a small VALUES table,
@@ -395,7 +397,3 @@ def result_rows(result: FitResult) -> list[tuple]:
          int(result.iterations), bool(result.converged))
         for j, c in enumerate(result.centroids)
     ]
-
-
-def safe_sqrt(x: float) -> float:
-    return math.sqrt(x) if x >= 0 else float("nan")

@@ -19,11 +19,19 @@ from pyspark.sql import functions as F
 from centroidal.session import checkpoint_root
 
 
+# Bytes of input, as the optimizer estimates them, that one partition numbers.
+PARTITION_BYTES = 256 * 1024 * 1024
+# One offset per partition goes into the plan, and estimates after joins can be far too high.
+MOST_PARTITIONS = 20_000
+
+
 def _partition_count(df: DataFrame, requested: int | None) -> int:
+    """As many partitions as asked for, else enough for the size of the input."""
     if requested:
         return int(requested)
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, least, min(size // PARTITION_BYTES, MOST_PARTITIONS))
 
 
 def with_row_keys(

@@ -94,7 +94,3 @@ def distance_weighted(points: DataFrame, k: int, seed: int, id_col: str = "row_i
             raise ValueError(f"only {len(seeds)} distinct points; cannot draw k={k} seeds")
         seeds.append([float(v) for v in pick[0][features]])
     return seeds
-
-
-def seeds_from_rows(rows: Sequence[tuple]) -> list[list[float]]:
-    return [list(v) for _, v in rows]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from centroidal.operators.seeding import first_k_per_group
 from centroidal.plans.common import fit_frame, output_path, point_vectors, snapshots, table, with_line_vector
 from centroidal.plans.fits import grouped_frame
 from centroidal.schema import FILE_ORDER, SNAPSHOT_SCHEMA, VECTOR_ORDER
+from centroidal.session import path_status
 from centroidal.sources.centroids import append_snapshot, centroid_frame, write_centroid_table
 from centroidal.sources.points import read_point_table as scan_points
 from centroidal.sources.points import write_point_table as store_points
@@ -26,11 +28,16 @@ from centroidal.sources.points import write_point_table as store_points
 STOP_RULES = ["nested", "l2"]
 SEED_ORDERS = ["row_key", "row_id"]
 
+# Fit requests that share their passes over the lines.
+REQUESTS_AT_ONCE = 200
+
 
 def validated_requests(requests: DataFrame) -> DataFrame:
     """Fit requests with defaults filled, spelling normalised and a validity reason."""
-    rule = F.coalesce(F.lower(F.trim(F.col("stop_rule"))), F.lit("nested"))
-    order = F.coalesce(F.lower(F.trim(F.col("seed_order"))), F.lit("row_key"))
+    def spelled(name: str, default: str):
+        return F.coalesce(F.lower(F.regexp_replace(name, r"^\s+|\s+$", "")), F.lit(default))
+
+    rule, order = spelled("stop_rule", "nested"), spelled("seed_order", "row_key")
     max_iter = F.coalesce(F.col("max_iter"), F.lit(100)).cast("int")
     tol = F.coalesce(F.col("tol"), F.lit(0.1)).cast("double")
     reason = (
@@ -143,11 +150,11 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_id: str | None =
     snaps = snapshots(spark, data_dir)
     run = run_id if run_id is not None else default_stopped_run(spark, data_dir, snaps)
     store = output_path(spark, store, "snapshots")
-    try:
+    snaps = snaps.filter(F.col("run_id") == run)
+    if path_status(spark, store) != "missing":
+        # An iteration that was stored anew replaces what a stopped run left of it.
         extra = spark.read.schema(SNAPSHOT_SCHEMA).parquet(store).filter(F.col("run_id") == run)
-        snaps = snaps.filter(F.col("run_id") == run).unionByName(extra)
-    except Exception:
-        snaps = snaps.filter(F.col("run_id") == run)
+        snaps = snaps.join(extra.select("iteration").distinct(), "iteration", "left_anti").select(*SNAPSHOT_SCHEMA.names).unionByName(extra)
     tol, max_iter, rule = run_parameters(spark, data_dir, run)
     done = complete_iterations(snaps).filter(F.col("run_id") == run).select("iteration").collect()
     complete = sorted(int(r[0]) for r in done)
@@ -250,28 +257,46 @@ def run_fit_requests(spark: SparkSession, data_dir: str, output: str | None = No
     """Validate the fit requests and run every valid one on its site's landed lines.
 
     Site requests are fitted together on their sites' lines; requests over
-    all sites are fitted together over one copy of all lines. A request with
-    fewer valid lines than k fails alone. Final centroids are stored under
-    ``output/run_id=<id>``.
+    all sites are fitted together over one copy of all lines, ``REQUESTS_AT_ONCE``
+    at a time. Final centroids are stored under ``output/centroids/run_id=<id>``.
+    Requests that are not valid, fail, or ask for more clusters than there are
+    lines are stored with the reason in ``output/rejected``; they stop no other.
     """
     base = output_path(spark, output, "fit-runs")
     checked = validated_requests(table(spark, data_dir, "fit_runs"))
-    requests = checked.filter("valid").collect()
-    if len(requests) > 100000:
-        raise ValueError("too many requests for one batch")
     lines = table(spark, data_dir, "energy_lines")
-    results = {}
-    site_requests = [r for r in requests if r["site"] is not None]
-    all_requests = [r for r in requests if r["site"] is None]
-    if site_requests:
-        results.update(_fit_site_requests(spark, lines, site_requests))
-    if all_requests:
-        results.update(_fit_all_site_requests(spark, lines, all_requests))
-    out = grouped_frame(spark, results, "run_id", T.StringType())
+    out, rejected = None, checked.filter(~F.col("valid")).select("run_id", "reason")
+    requests = checked.filter("valid").toLocalIterator()
+    while group := list(islice(requests, REQUESTS_AT_ONCE)):
+        results, failed = _fit_requests(spark, lines, group)
+        fitted = grouped_frame(spark, results, "run_id", T.StringType())
+        out = fitted if out is None else out.unionByName(fitted)
+        if failed:
+            rejected = rejected.unionByName(spark.createDataFrame(list(failed.items()), "run_id string, reason string"))
+    rejected.write.mode("errorifexists").parquet(f"{base}/rejected")
+    if out is None:
+        out = grouped_frame(spark, {}, "run_id", T.StringType())
     out.write.mode("errorifexists").partitionBy("run_id").parquet(f"{base}/centroids")
     return out
 
 
+def _fit_requests(spark, lines, requests: list) -> tuple[dict, dict]:
+    """Results by run id, and the reasons of those without one."""
+    results, failed, sound = {}, {}, []
+    for r in requests:
+        try:
+            RunSpec(r["k"], r["max_iter"], r["tol"], r["stop_rule"]).check()
+            sound.append(r)
+        except ValueError as error:
+            failed[r["run_id"]] = str(error)
+    for fit_some, some in ((_fit_site_requests, [r for r in sound if r["site"] is not None]),
+                           (_fit_all_site_requests, [r for r in sound if r["site"] is None])):
+        if some:
+            results.update(fit_some(spark, lines, some))
+    failed.update({r["run_id"]: "fewer_lines_than_k" for r in sound if r["run_id"] not in results})
+    return results, failed
+
+
 def cluster_text_files(spark: SparkSession, path: str, k: int, output: str,
                        mode: str = "errorifexists", **fit_args) -> DataFrame:
     """The whole program on raw landed text: tab-separated lines in ``path``.

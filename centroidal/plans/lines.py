@@ -176,8 +176,3 @@ def approx_distinct_designs(spark: SparkSession, data_dir: str, rsd: float = 0.0
     return per_site.select(
         "site", "valid_lines", F.least(F.col("_est"), F.col("valid_lines")).cast("long").alias("distinct_designs")
     )
-
-
-def records_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed records ``row_id, row_key, X1..Y2`` (alias used by the load jobs)."""
-    return parse_energy_records(spark, data_dir).select("row_id", "row_key", *FILE_ORDER)

@@ -37,17 +37,6 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-POINT_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("row_id", T.LongType()),
-        T.StructField("row_key", T.StringType()),
-        T.StructField("Area", T.StructType([T.StructField(c, T.DoubleType()) for c in AREA])),
-        T.StructField(
-            "Property", T.StructType([T.StructField(c, T.DoubleType()) for c in PROPERTY])
-        ),
-    ]
-)
-
 CENTROID_TABLE_SCHEMA = T.StructType(
     [
         T.StructField("cluster_id", T.IntegerType()),

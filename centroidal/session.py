@@ -49,6 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def path_status(spark: SparkSession, path: str) -> str:
+    """``missing``, ``file`` or ``folder``; any other trouble with the path is an error."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(at):
+        return "missing"
+    return "folder" if files.getFileStatus(at).isDirectory() else "file"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -37,10 +37,6 @@ def centroid_frame(
     return spark.createDataFrame(rows, CENTROID_TABLE_SCHEMA)
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a snapshot store."""
-    return spark.read.parquet(path).select(*[f.name for f in SNAPSHOT_SCHEMA.fields])
-
 
 def append_snapshot(
     spark: SparkSession, path: str, run_id: str, iteration: int, centroids, sizes=None,

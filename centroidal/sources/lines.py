@@ -18,10 +18,6 @@ SITE_IN_PATH = r"site=([^/]+)"
 DATE_IN_PATH = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored line table (one row per landed line)."""
-    return spark.read.parquet(path).select(*LINE_COLUMNS)
-
 
 def file_date(file_path_col) -> F.Column:
     """The ``dt=YYYY-MM-DD`` date of a landed file path."""

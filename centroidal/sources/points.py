@@ -36,8 +36,3 @@ def write_point_table(records: DataFrame, path: str, mode: str = "errorifexists"
 def read_point_table(spark: SparkSession, path: str) -> DataFrame:
     """Full scan of a stored point table, in its grouped layout."""
     return spark.read.parquet(path).select("row_id", "row_key", *GROUPS.keys())
-
-
-def read_points_flat(spark: SparkSession, path: str) -> DataFrame:
-    """Full scan of a stored point table with the groups flattened."""
-    return flatten_groups(read_point_table(spark, path))

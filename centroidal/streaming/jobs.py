@@ -10,6 +10,7 @@ from centroidal.operators.assign import assign
 from centroidal.operators.snapshots import load_set, load_set_frame, resolve_iteration
 from centroidal.plans.common import output_path, resolve_run, snapshots, with_line_vector
 from centroidal.schema import FILE_ORDER, VECTOR_ORDER
+from centroidal.session import path_status
 from centroidal.sources.lines import file_date
 from centroidal.streaming.source import checkpoint_for, drain, table_stream
 
@@ -163,10 +164,8 @@ def stream_minibatch_centroids(spark: SparkSession, data_dir: str, run_id: str |
     width = len(VECTOR_ORDER)
 
     def read_state(before: int | None):
-        try:
-            stored = spark.read.parquet(state_path)
-        except Exception:
-            stored = None
+        exists = path_status(spark, state_path) != "missing"
+        stored = spark.read.parquet(state_path) if exists else None
         if stored is None or (before is not None and stored.filter(F.col("batch") < before).first() is None):
             stored = start
         if before is not None:

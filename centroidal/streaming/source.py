@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from centroidal.schema import LINE_SCHEMA
-from centroidal.session import scratch_path
+from centroidal.session import path_status, scratch_path
 
 
 def landed_lines(spark: SparkSession, source: str, file_glob: str | None = None,
@@ -26,9 +26,15 @@ def landed_lines(spark: SparkSession, source: str, file_glob: str | None = None,
 
 def table_stream(spark: SparkSession, data_dir: str, source: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed-line stream of ``source``, or of the energy_lines table in ``data_dir``."""
+    """The landed-line stream of ``source``, or of the energy_lines table in ``data_dir``.
+
+    The table may be one file or a folder of part files.
+    """
     if source:
         return landed_lines(spark, source, max_files_per_trigger=max_files_per_trigger)
+    stored = f"{data_dir.rstrip('/')}/energy_lines.parquet"
+    if path_status(spark, stored) == "folder":
+        return landed_lines(spark, stored, max_files_per_trigger=max_files_per_trigger)
     return landed_lines(spark, data_dir, "energy_lines.parquet", max_files_per_trigger)
 
 

@@ -32,3 +32,21 @@ def test_requests_match_single_fits(spark, small_dir, tmp_out):
         assert [r.n for r in rows] == alone.sizes
         assert {r.iterations for r in rows} == {alone.iterations}
         assert np.allclose([r.centroid for r in rows], alone.centroids, atol=1e-9)
+
+
+def test_failing_requests_are_reported_and_stop_no_other(spark, small_dir, tmp_out):
+    data = f"{tmp_out}/tables"
+    lines = table(spark, small_dir, "energy_lines")
+    site = lines.groupBy("site").count().orderBy("count", "site").first()["site"]
+    lines.filter(lines.site == site).write.parquet(f"{data}/energy_lines.parquet")
+    # Made-up requests, one for each way to fail.
+    rows = [("good", site, 2, 0.1, "nested"), ("padded", None, 2, 0.1, "\t Nested\n"), ("nan", None, 2, float("nan"), "l2"),
+            ("large", site, 10**6, 0.1, "l2"), ("none", site, None, 0.1, "l2"), ("rule", site, 2, 0.1, "other")]
+    spark.createDataFrame([(r, s, k, 3, t, rule, "row_key") for r, s, k, t, rule in rows],
+                          "run_id string, site string, k int, max_iter int, tol double, stop_rule string, seed_order string"
+                          ).write.parquet(f"{data}/fit_runs.parquet")
+    got = {r.run_id for r in run_fit_requests(spark, data, output=f"{tmp_out}/fits").collect()}
+    assert got == {"good", "padded"}
+    rejected = {r.run_id: r.reason for r in spark.read.parquet(f"{tmp_out}/fits/rejected").collect()}
+    assert rejected == {"nan": "tol must be a non-negative number", "large": "fewer_lines_than_k",
+                        "none": "k_missing", "rule": "bad_stop_rule"}

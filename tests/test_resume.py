@@ -22,7 +22,9 @@ def test_resume_reaches_uninterrupted_fit(spark, small_dir, tmp_out):
         for _, (iteration, cents, sizes) in sets.items():
             stored.extend(("fr-00001", iteration, j, c, sizes[j], when) for j, c in enumerate(cents))
 
-    partial = fit(pts, 3, max_iter=2, on_iteration=keep)
+    partial = fit(pts, 3, max_iter=3, on_iteration=keep)
+    # The run stopped while it stored its third iteration.
+    stored = [r for r in stored if r[1] < 3 or r[2] == 0]
     stored.extend(("fr-00001", 0, j, c, None, when) for j, c in enumerate(partial.seeds))
     spark.createDataFrame(stored, SNAPSHOT_SCHEMA).write.parquet(f"{data}/centroid_snapshots.parquet")
     # A made-up request row for the stopped run; defaults apply to its nulls.
@@ -33,7 +35,7 @@ def test_resume_reaches_uninterrupted_fit(spark, small_dir, tmp_out):
     ).write.parquet(f"{data}/fit_runs.parquet")
 
     whole = fit(pts, 3)
-    assert whole.iterations > 2
+    assert whole.iterations > 3
     store = f"{tmp_out}/store"
     first = sorted(resume_stopped_run(spark, data, "fr-00001", store=store).collect(), key=lambda r: r.cluster_id)
     assert [r.n for r in first] == whole.sizes
@@ -46,3 +48,5 @@ def test_resume_reaches_uninterrupted_fit(spark, small_dir, tmp_out):
     assert [r.n for r in second] == [r.n for r in first]
     assert [r.iterations for r in second] == [r.iterations for r in first]
     assert np.allclose([r.centroid for r in second], [r.centroid for r in first], atol=0.0)
+    third = resume_stopped_run(spark, data, "fr-00001", store=store).collect()
+    assert {r.iterations for r in third} == {whole.iterations}
