@@ -28,7 +28,7 @@ PREFIX = COORDINATES - MATCHES + 1
 #: Most coordinate values that count as frequent; their list is broadcast.
 FREQUENT = 100_000
 #: Rounds that compare each list with one member, before all other pairs.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 3
 
 _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _NODE = "doc_id long, text_hash long, n_shingles long, node long, signature array<long>"
@@ -93,9 +93,17 @@ def posted(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.explode(F.pandas_udf(choose, "array<long>")("signature")).alias("value"))
 
 
-def alike(a: Column, b: Column) -> Column:
-    """Whether two signatures agree in enough coordinates."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x) >= MATCHES
+@F.pandas_udf("binary")
+def last_bytes(signatures: pd.Series) -> pd.Series:
+    """One byte per coordinate: enough to rule out most pairs, and small to send."""
+    return pd.Series([np.asarray(s).astype(np.uint8).tobytes() for s in signatures])
+
+
+@F.pandas_udf("boolean")
+def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether two signatures agree in enough of their last bytes."""
+    one, two = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, COORDINATES) for x in (a, b))
+    return pd.Series((one == two).sum(axis=1) >= MATCHES)
 
 
 def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -104,9 +112,9 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     Sets are built anew from one text per node, only for nodes in pairs whose
     signatures agree.
     """
-    signed = nodes.select("node", "signature")
+    signed = nodes.select("node", last_bytes("signature").alias("signature"))
     near = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b").filter(
-        alike(F.col("sa"), F.col("sb"))).select("a", "b")
+        alike("sa", "sb")).select("a", "b")
     near = staged(near, "candidates")
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(
         "node", F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
@@ -137,7 +145,9 @@ def near_duplicate_nodes(docs: DataFrame, width: int, percent: int) -> tuple[Dat
         now = lists if roots is None else lists.join(roots, "node", "left").select(
             "value", "node", F.coalesce("root", "node").alias("root"))
         now = now if roots is not None else now.withColumn("root", F.col("node"))
-        luck = F.struct(F.xxhash64(F.lit(turn), "node"), F.col("node").alias("node"), F.col("root").alias("root"))
+        # At first all lists of a group choose the same member; those it doesn't link meet another one in each list.
+        chance = F.xxhash64(F.lit(turn), "node", "value") if turn else F.xxhash64("node")
+        luck = F.struct(chance.alias("chance"), F.col("node").alias("node"), F.col("root").alias("root"))
         groups = now.groupBy("value").agg(F.min(luck).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high"))
         mixed_lists = groups.filter("low <> high")
         if turn < STAR_ROUNDS:
