@@ -93,13 +93,11 @@ def posted(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.explode(F.pandas_udf(choose, "array<long>")("signature")).alias("value"))
 
 
-@F.pandas_udf("binary")
 def last_bytes(signatures: pd.Series) -> pd.Series:
     """One byte per coordinate: enough to rule out most pairs, and small to send."""
     return pd.Series([np.asarray(s).astype(np.uint8).tobytes() for s in signatures])
 
 
-@F.pandas_udf("boolean")
 def alike(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two signatures agree in enough of their last bytes."""
     one, two = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, COORDINATES) for x in (a, b))
@@ -112,9 +110,9 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
     Sets are built anew from one text per node, only for nodes in pairs whose
     signatures agree.
     """
-    signed = nodes.select("node", last_bytes("signature").alias("signature"))
+    signed = nodes.select("node", F.pandas_udf(last_bytes, "binary")("signature").alias("signature"))
     near = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b").filter(
-        alike("sa", "sb")).select("a", "b")
+        F.pandas_udf(alike, "boolean")("sa", "sb")).select("a", "b")
     near = staged(near, "candidates")
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(
         "node", F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
