@@ -6,8 +6,10 @@ at least ``MATCHES`` coordinates but for one pair in some ten thousand. Any two
 signatures with so many matches also share one of the ``PREFIX`` coordinates that
 come first when frequent values are put last, so nodes are only posted under
 those. Pairs in a posting list that are in one component already are skipped,
-so a large group of near copies costs about one pair per member, not its square.
-Links are confirmed on the full sets.
+so a large group of near copies costs about one pair per member, not its square:
+its members first meet the one whose values are the most common, close to the text
+that all were made from. Parity bitmaps of the sets rule out most other pairs
+inside the join. Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ PREFIX = COORDINATES - MATCHES + 1
 #: Most coordinate values that count as frequent; their list is broadcast.
 FREQUENT = 100_000
 #: Rounds that compare each list with one member, before all other pairs.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
+#: 64-bit words of a set's parity bitmap.
+BITMAP = 8
 
 _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
-_NODE = "doc_id long, text_hash long, n_shingles long, node long, signature array<long>"
+_NODE = "doc_id long, text_hash long, n_shingles long, node long, signature array<long>, sketch array<long>"
 
 
 def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -54,8 +58,36 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mixed(low + _SEEDS).view(np.int64)
 
 
+def sketch(shingles: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A parity bitmap of the set, then the last byte of each signature coordinate.
+
+    Two bitmaps differ in at most as many bits as the sets differ in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * BITMAP)).astype(np.int64), minlength=64 * BITMAP) & 1
+    last = np.zeros(-(-COORDINATES // 8) * 8, np.uint8)
+    last[:COORDINATES] = values.astype(np.uint8)
+    return np.concatenate([np.packbits(odd.astype(bool)), last]).view(np.int64)
+
+
+def close(a: str, b: str, percent: int) -> Column:
+    """Whether structs ``a`` and ``b`` (sketch, n_shingles) can belong to similar sets.
+
+    True for every pair of sets that are similar enough and agree in ``MATCHES``
+    coordinates.
+    """
+    differ = [F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]) for i in range(BITMAP + -(-COORDINATES // 8))]
+    bits = sum((F.bit_count(d) for d in differ[:BITMAP]), F.lit(0))
+    unlike = F.lit(0)
+    for d in differ[BITMAP:]:
+        for shift in (4, 2, 1):  # gathers the bits of each byte in its lowest one
+            d = d.bitwiseOR(F.shiftrightunsigned(d, shift))
+        unlike = unlike + F.bit_count(d.bitwiseAND(F.lit(0x0101010101010101)))
+    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return ((100 + percent) * bits <= (100 - percent) * sizes) & (unlike <= COORDINATES - MATCHES)
+
+
 def with_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, text_hash, n_shingles, node (hash of the set) and signature of every row."""
+    """doc_id, text_hash, n_shingles, node (hash of the set), signature and sketch of every row."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
@@ -64,22 +96,26 @@ def with_signatures(docs: DataFrame, width: int) -> DataFrame:
             batch["node"] = [int(mixed(np.add.reduce(mixed(s), keepdims=True)).view(np.int64)[0]) if len(s) else None for s in sets]
             batch["node"] = batch["node"].astype("Int64")
             batch["signature"] = [signature(s) if len(s) else None for s in sets]
+            batch["sketch"] = [sketch(s, v) if len(s) else None for s, v in zip(sets, batch["signature"])]
             yield batch
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(sign, _NODE)
 
 
 def posted(nodes: DataFrame) -> DataFrame:
-    """``value`` and ``node``: each node under the first ``PREFIX`` values of its signature."""
+    """``value``, ``node``, ``rank``: each node under the first ``PREFIX`` values of its signature.
+
+    ``rank`` is low for nodes whose values are common: the middle of a group.
+    """
     n = nodes.count() * COORDINATES
     values = nodes.select(F.explode("signature").alias("value")).groupBy("value").count()
     frequent = values.filter(F.col("count") > max(20, n // FREQUENT)).toPandas().sort_values("value")
     shared = nodes.sparkSession.sparkContext.broadcast((frequent["value"].to_numpy(), frequent["count"].to_numpy()))
 
-    def choose(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def choose(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, counts = shared.value
         for batch in batches:
             if not len(batch):
-                yield batch
+                yield pd.DataFrame({"values": [], "rank": []})
                 continue
             rows = np.stack(batch.to_list())
             weight = np.zeros(rows.shape, np.int64)
@@ -88,32 +124,25 @@ def posted(nodes: DataFrame) -> DataFrame:
                 weight = np.where(known[at] == rows, counts[at], 0)
             # Equal counts stand in the order of the values, the same for every node.
             order = np.lexsort((rows, weight), axis=1)[:, :PREFIX]
-            yield pd.Series(list(np.take_along_axis(rows, order, axis=1)))
-
-    return nodes.select("node", F.explode(F.pandas_udf(choose, "array<long>")("signature")).alias("value"))
-
+            yield pd.DataFrame({"values": list(np.take_along_axis(rows, order, axis=1)),
+                                "rank": -np.log2(1 + weight).sum(axis=1)})
 
-def last_bytes(signatures: pd.Series) -> pd.Series:
-    """One byte per coordinate: enough to rule out most pairs, and small to send."""
-    return pd.Series([np.asarray(s).astype(np.uint8).tobytes() for s in signatures])
+    chosen = nodes.select("node", F.pandas_udf(choose, "values array<long>, rank double")("signature").alias("x"))
+    return chosen.select("node", "x.rank", F.explode("x.values").alias("value"))
 
 
-def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Whether two signatures agree in enough of their last bytes."""
-    one, two = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, COORDINATES) for x in (a, b))
-    return pd.Series((one == two).sum(axis=1) >= MATCHES)
+def resembling(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't rule out a link."""
+    known = nodes.select("node", F.struct("sketch", "n_shingles").alias("of"))
+    return pairs.join(known.toDF("a", "of_a"), "a").join(known.toDF("b", "of_b"), "b").filter(
+        close("of_a", "of_b", percent)).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def confirmed(near: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough.
 
-    Sets are built anew from one text per node, only for nodes in pairs whose
-    signatures agree.
+    Sets are built anew from one text per node, only for nodes in ``near``.
     """
-    signed = nodes.select("node", F.pandas_udf(last_bytes, "binary")("signature").alias("signature"))
-    near = pairs.join(signed.toDF("a", "sa"), "a").join(signed.toDF("b", "sb"), "b").filter(
-        F.pandas_udf(alike, "boolean")("sa", "sb")).select("a", "b")
-    near = staged(near, "candidates")
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(
         "node", F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
 
@@ -134,35 +163,38 @@ def near_duplicate_nodes(docs: DataFrame, width: int, percent: int) -> tuple[Dat
     """The signed rows of ``docs`` and the ``node`` and ``root`` of every linked node."""
     signed = staged(with_signatures(docs, width), "signatures")
     nodes = staged(signed.filter("node is not null").groupBy("node").agg(
-        F.min_by(F.struct("doc_id", "text_hash", "signature"), F.struct("doc_id", "text_hash")).alias("x")).select(
+        F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "signature", "sketch"), F.struct("doc_id", "text_hash")).alias("x")).select(
         "node", "x.*"), "nodes")
     lists = staged(posted(nodes), "postings")
     links = roots = None
     seen = None
     for turn in range(STAR_ROUNDS + 1):
         now = lists if roots is None else lists.join(roots, "node", "left").select(
-            "value", "node", F.coalesce("root", "node").alias("root"))
+            "value", "node", "rank", F.coalesce("root", "node").alias("root"))
         now = now if roots is not None else now.withColumn("root", F.col("node"))
-        # At first all lists of a group choose the same member; those it doesn't link meet another one in each list.
-        chance = F.xxhash64(F.lit(turn), "node", "value") if turn else F.xxhash64("node")
+        # At first all lists of a group choose its middle; those it doesn't link meet another member in each list.
+        chance = F.xxhash64(F.lit(turn), "node", "value") if turn else F.col("rank")
         luck = F.struct(chance.alias("chance"), F.col("node").alias("node"), F.col("root").alias("root"))
         groups = now.groupBy("value").agg(F.min(luck).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high"))
         mixed_lists = groups.filter("low <> high")
         if turn < STAR_ROUNDS:
             pairs = now.join(mixed_lists, "value").filter("root <> pivot.root").select("node", F.col("pivot.node").alias("other"))
         else:
-            now = staged(now.join(mixed_lists.select("value"), "value"), "open-lists")
+            now = now.join(mixed_lists.select("value"), "value").join(
+                nodes.select("node", F.struct("sketch", "n_shingles").alias("of")), "node")
+            now = staged(now.select("value", "node", "root", "of"), "open-lists")
             # All pairs across components: the largest component's members meet only the others.
             sizes = now.groupBy("value", "root").count()
             largest = sizes.groupBy("value").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
             others = now.join(largest, "value").filter("root <> largest").select(
-                "value", F.col("node").alias("other"), F.col("root").alias("other_root"), "largest")
+                "value", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("of").alias("other_of"), "largest")
             pairs = now.join(others, "value").filter(
-                "root <> other_root and (root = largest or node < other)").select("node", "other")
+                "root <> other_root and (root = largest or node < other)").filter(
+                close("of", "other_of", percent)).select("node", "other")
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if seen is not None:
             pairs = pairs.join(seen, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "pairs")
+        pairs = staged(resembling(pairs, nodes, percent) if turn < STAR_ROUNDS else pairs, "pairs")
         found = staged(confirmed(pairs, nodes, docs, width, percent), "confirmed")
         links = found if links is None else links.unionByName(found)
         seen = pairs if seen is None else seen.unionByName(pairs)
