@@ -69,21 +69,28 @@ def sketch(shingles: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.concatenate([np.packbits(odd.astype(bool)), last]).view(np.int64)
 
 
-def close(a: str, b: str, percent: int) -> Column:
-    """Whether structs ``a`` and ``b`` (sketch, n_shingles) can belong to similar sets.
+def differing(a: str, b: str, words: range) -> list[Column]:
+    """The bits in which ``words`` of the sketches of structs ``a`` and ``b`` differ."""
+    return [F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]) for i in words]
 
-    True for every pair of sets that are similar enough and agree in ``MATCHES``
-    coordinates.
+
+def bitmaps_allow(a: str, b: str, percent: int) -> Column:
+    """False only if the sets of structs ``a`` and ``b`` (sketch, n_shingles) can't be similar.
+
+    Short enough to be compiled into a join that compares many pairs.
     """
-    differ = [F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i]) for i in range(BITMAP + -(-COORDINATES // 8))]
-    bits = sum((F.bit_count(d) for d in differ[:BITMAP]), F.lit(0))
+    bits = sum((F.bit_count(d) for d in differing(a, b, range(BITMAP))), F.lit(0))
+    return (100 + percent) * bits <= (100 - percent) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"))
+
+
+def signatures_match(a: str, b: str) -> Column:
+    """Whether the signatures of structs ``a`` and ``b`` agree in ``MATCHES`` last bytes."""
     unlike = F.lit(0)
-    for d in differ[BITMAP:]:
+    for d in differing(a, b, range(BITMAP, BITMAP + -(-COORDINATES // 8))):
         for shift in (4, 2, 1):  # gathers the bits of each byte in its lowest one
             d = d.bitwiseOR(F.shiftrightunsigned(d, shift))
         unlike = unlike + F.bit_count(d.bitwiseAND(F.lit(0x0101010101010101)))
-    sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
-    return ((100 + percent) * bits <= (100 - percent) * sizes) & (unlike <= COORDINATES - MATCHES)
+    return unlike <= COORDINATES - MATCHES
 
 
 def with_signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -135,7 +142,7 @@ def resembling(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sketches don't rule out a link."""
     known = nodes.select("node", F.struct("sketch", "n_shingles").alias("of"))
     return pairs.join(known.toDF("a", "of_a"), "a").join(known.toDF("b", "of_b"), "b").filter(
-        close("of_a", "of_b", percent)).select("a", "b")
+        bitmaps_allow("of_a", "of_b", percent)).filter(signatures_match("of_a", "of_b")).select("a", "b")
 
 
 def confirmed(near: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -190,11 +197,11 @@ def near_duplicate_nodes(docs: DataFrame, width: int, percent: int) -> tuple[Dat
                 "value", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("of").alias("other_of"), "largest")
             pairs = now.join(others, "value").filter(
                 "root <> other_root and (root = largest or node < other)").filter(
-                close("of", "other_of", percent)).select("node", "other")
+                bitmaps_allow("of", "other_of", percent)).select("node", "other")
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if seen is not None:
             pairs = pairs.join(seen, ["a", "b"], "left_anti")
-        pairs = staged(resembling(pairs, nodes, percent) if turn < STAR_ROUNDS else pairs, "pairs")
+        pairs = staged(resembling(pairs, nodes, percent), "pairs")
         found = staged(confirmed(pairs, nodes, docs, width, percent), "confirmed")
         links = found if links is None else links.unionByName(found)
         seen = pairs if seen is None else seen.unionByName(pairs)
