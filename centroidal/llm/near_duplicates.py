@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from centroidal.llm.graph import connected_components
-from centroidal.llm.tables import LOWER, WordHashes, mixed, read_table, shingle_hashes, staged
+from centroidal.llm.tables import mixed, read_table, shingle_hashes, staged, word_hashes
 
 COORDINATES = 20
 MATCHES = 9
@@ -38,14 +38,14 @@ _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _NODE = "doc_id long, text_hash long, n_shingles long, node long, signature array<long>, sketch array<long>"
 
 
-def shingle_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of a text's word shingles.
 
     Words are what stands between ASCII white space, with A-Z in lower case. A
     null text or one without words has none.
     """
-    words = (text or "").encode("utf-8", "replace").translate(LOWER).split()
-    return np.unique(shingle_hashes(hashes(words), width)) if words else np.zeros(0, np.uint64)
+    words, _ = word_hashes(np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8))
+    return np.unique(shingle_hashes(words, width))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -96,9 +96,8 @@ def signatures_match(a: str, b: str) -> Column:
 def with_signatures(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, text_hash, n_shingles, node (hash of the set), signature and sketch of every row."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t, width, hashes) for t in batch.pop("text")]
+            sets = [shingle_set(t, width) for t in batch.pop("text")]
             batch["n_shingles"] = [len(s) for s in sets]
             batch["node"] = [int(mixed(np.add.reduce(mixed(s), keepdims=True)).view(np.int64)[0]) if len(s) else None for s in sets]
             batch["node"] = batch["node"].astype("Int64")
@@ -154,9 +153,8 @@ def confirmed(near: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, pe
         "node", F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"))
 
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
         for batch in batches:
-            yield pd.Series([shingle_set(t, width, hashes).view(np.int64) for t in batch])
+            yield pd.Series([shingle_set(t, width).view(np.int64) for t in batch])
 
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))
                                               & (F.xxhash64("text") == F.col("hash"))).select("node", "text")

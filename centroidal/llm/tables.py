@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +13,10 @@ from centroidal.session import scratch_path
 #: Hash buckets a group is cut into, so that no group meets in one task.
 BUCKETS = 256
 
-#: ASCII capitals to small letters; other bytes stay as they are.
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Bytes that separate words: space, tab and the line breaks.
+_IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+#: Bytes of text that are hashed at a time.
+_PIECE = 1 << 18
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,26 +72,6 @@ def running_total(rows: DataFrame, value: Column, groups: Sequence[str], key: Se
     return joined.select(*rows.columns, *added)
 
 
-class WordHashes:
-    """64-bit hashes of words (bytes), remembered up to a fixed number of words."""
-
-    def __init__(self, most: int = 400_000):
-        self.most, self.known = most, {}
-
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        known = self.known
-        try:
-            return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        except KeyError:
-            pass
-        if len(known) > self.most:
-            known.clear()
-        for word in set(words):
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
-        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit mix of each value (the splitmix64 finaliser)."""
     with np.errstate(over="ignore"):
@@ -99,6 +80,40 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+#: A random number per byte; capitals A-Z have that of their small letter, and spaces have 0.
+_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
+_LETTERS[65:91] = _LETTERS[97:123]
+_LETTERS[_IS_SPACE] = 0
+
+
+def word_hashes(text: np.ndarray, borders: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a text (UTF-8 bytes), and where each word starts.
+
+    Words are what stands between ASCII white space; A-Z count as a-z. No word
+    goes past a place in ``borders``.
+    """
+    inside = ~_IS_SPACE[text]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    borders = np.asarray(borders, np.int64)
+    borders = borders[borders < len(text)]
+    first[borders] = inside[borders]
+    starts = np.flatnonzero(first)
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts
+    ends = np.append(starts[1:], len(text))
+    with np.errstate(over="ignore"):
+        powers = np.cumprod(np.full((ends - starts).max(), 0x9E3779B97F4A7C15, np.uint64))
+        sums = np.zeros(len(starts), np.uint64)
+        for low in range(int(starts[0]), len(text), _PIECE):
+            high = min(low + _PIECE, len(text))
+            some = slice(np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, high))
+            cuts = np.maximum(starts[some], low)
+            place = np.arange(low, high) - np.repeat(starts[some], np.diff(np.append(cuts, high)))
+            sums[some] += np.add.reduceat(_LETTERS[text[low:high]] * powers[place], cuts - low)
+    return mixed(sums), starts
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hashes of every ``width`` successive words, in order, repeats kept.
 
