@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,15 +33,26 @@ UNITS = frozenset(
     "day days week weeks month months year years c f k w kw kwh j kj cal kcal v a hz khz mhz ghz pa kpa bar "
     "percent degrees dollars euros pounds cents usd eur gbp kb mb gb tb mph kmh".split())
 NUMBER = re.compile(r"[$€£+\-−]?\d+(?:[.,:/]\d+)*(%|[^\W\d_]{1,4}\.?)?")
+#: Characters round a word that its template leaves out, and what ends a sentence.
+AROUND = "\0.,;:!?\"'()[]{}<>|#$%&*_~`«»“”„…-"
+END = re.compile(r"[\0.!?:|]$|[.!?:][\"')\]#$%&*]*$")
 PLAIN, NUMERIC, CAPITAL, UNIT, NOTHING = range(5)
 _WINDOW = "doc_id long, text_hash long, place int, template long, slots array<string>, windows int"
 
 
+class Numbered(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Templates:
     """Template words of texts; seen words are remembered up to a fixed number."""
 
     def __init__(self, most: int = 400_000):
-        self.most, self.known = most, {}
+        self.most, self.known = most, Numbered()
         self.clear()
 
     def clear(self) -> None:
@@ -48,32 +60,37 @@ class Templates:
         self.kinds, self.hashes, self.ends, self.used = (
             np.zeros(1024, np.int8), np.zeros(1024, np.uint64), np.zeros(1024, bool), 0)
 
-    def _learn(self, word: str) -> None:
-        bare = word.strip("\0.,;:!?\"'()[]{}<>|#$%&*_~`«»“”„…-")
-        kind = PLAIN
-        if not bare:
-            kind = NOTHING
-        elif NUMBER.fullmatch(bare):
-            kind = NUMERIC
-        elif bare.lower() in UNITS:
-            kind = UNIT
-        elif bare[:1].isupper() and not bare.isupper():
-            kind = CAPITAL
-        if self.used == len(self.kinds):
+    def _learn(self, words: list[str]) -> None:
+        """Note the kind and the hash of newly numbered words, and whether they end a sentence."""
+        start, self.used = self.used, self.used + len(words)
+        while self.used > len(self.kinds):
             self.kinds, self.hashes, self.ends = (np.concatenate([a, np.zeros_like(a)]) for a in (self.kinds, self.hashes, self.ends))
-        i, self.used = self.used, self.used + 1
-        self.known[word] = i
-        self.kinds[i], self.hashes[i] = kind, xxhash.xxh3_64_intdigest(bare.lower().encode("utf-8", "replace"))
-        self.ends[i] = word[-1] in "\0.!?:|" or bool(re.search(r"[.!?:][\"')\]#$%&*]*$", word))
-
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
-        """Hashes of the template's words, their kinds, and the words as written."""
+        bare = [word.strip(AROUND) for word in words]
+        low = [word.lower() for word in bare]
+        self.hashes[start:self.used] = [xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")) for word in low]
+        for i, (word, core, small) in enumerate(zip(words, bare, low, strict=True), start):
+            if core is not word and END.search(word):
+                self.ends[i] = True
+            if not core:
+                self.kinds[i] = NOTHING
+            elif small in UNITS:
+                self.kinds[i] = UNIT
+            elif core is small or core == small:
+                if not core.isalpha() and NUMBER.fullmatch(core):
+                    self.kinds[i] = NUMERIC
+            elif NUMBER.fullmatch(core):
+                self.kinds[i] = NUMERIC
+            elif core[0].isupper() and not core.isupper():
+                self.kinds[i] = CAPITAL
+
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """Hashes, kinds and places of the template's words, and all words as written."""
         words = (text or "").replace("\n", " \0 ").split()
         if self.used > self.most:
             self.clear()
-        for word in set(words).difference(self.known):
-            self._learn(word)
         ids = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if len(self.known) > self.used:
+            self._learn(list(islice(reversed(self.known), len(self.known) - self.used))[::-1])
         kinds, ends = self.kinds[ids], self.ends[ids]
         real = kinds != NOTHING
         first = np.concatenate([[True], ends[:-1]]) if len(ids) else ends
@@ -85,7 +102,7 @@ class Templates:
         kinds = np.where((kinds == UNIT) & ~follows_number, PLAIN, kinds)
         hashes = np.where(kinds == PLAIN, self.hashes[ids], kinds.astype(np.uint64))
         at = np.flatnonzero(real)
-        return hashes[at], kinds[at], [words[i] for i in at] if (kinds[at] != PLAIN).any() else []
+        return hashes[at], kinds[at], at, words
 
 
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -101,13 +118,13 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
         for batch in batches:
             rows = []
             for doc, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
-                hashes, kinds, words = templates(text)
+                hashes, kinds, at, words = templates(text)
                 if len(hashes) < WIDTH:
                     continue
                 found = shingle_hashes(hashes, WIDTH)
                 keep = range(len(found)) if shared is None else np.flatnonzero(shared.value[found & mask])
                 for i in keep:
-                    slots = [words[j].strip(".,;:!?").lower() for j in range(i, i + WIDTH) if kinds[j] != PLAIN] if words else []
+                    slots = [words[at[j]].strip(".,;:!?").lower() for j in range(i, i + WIDTH) if kinds[j] != PLAIN]
                     rows.append((doc, text_hash, i, int(found[i:i + 1].view(np.int64)[0]), slots, len(found)))
             out = pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "template", "slots", "windows"])
             yield out.astype({"doc_id": "Int64"})
