@@ -25,6 +25,8 @@ from centroidal.llm.tables import read_table
 LETTERS = re.compile(r"[^\W\d_]{1,16}")
 #: Longest piece in bytes that a word is cut into.
 LONGEST = 8
+#: Bits of the filter that spares most parts of words the search among pieces.
+FILTER_BITS = 20
 #: Added to every expected piece count.
 SMOOTHING = 0.1
 #: Scored words that a task remembers.
@@ -60,16 +62,33 @@ class Segmentations:
     """
 
     def __init__(self, pieces: dict[bytes, int], probs: np.ndarray):
-        self.pieces = pieces
-        self.probs = np.vstack([probs, np.zeros((1, probs.shape[1]))])  # the last row: no such piece
-
-    def _cuts(self, words: list[bytes], length: int) -> Iterator[tuple[int, int, np.ndarray]]:
-        get, none = self.pieces.get, len(self.probs) - 1
+        self.probs = probs
+        # A piece is looked up as a number made of its bytes. Words hold no zero byte.
+        packed = {int.from_bytes(piece, "big"): i for piece, i in pieces.items() if 0 not in piece}
+        self.keys = np.array(sorted(packed), np.uint64)
+        self.numbers = np.array([packed[key] for key in sorted(packed)], np.int64)
+        self.likely = np.zeros(1 << FILTER_BITS, bool)
+        self.likely[self._slot(self.keys)] = True
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FILTER_BITS)
+
+    def _cuts(self, words: list[bytes], length: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """Start and end of every part that is a piece in some words, these words' places and the pieces."""
+        letters = np.frombuffer(b"".join(words), np.uint8).reshape(-1, length).T.astype(np.uint64)
+        parts = {}
         for end in range(1, length + 1):
-            for start in range(max(0, end - LONGEST), end):
-                ids = np.fromiter((get(w[start:end], none) for w in words), np.int64, len(words))
-                if (ids != none).any():
-                    yield start, end, ids
+            parts.pop(end - LONGEST - 1, None)
+            parts[end - 1] = np.zeros(len(words), np.uint64)
+            for start in parts:
+                keys = parts[start] = parts[start] << np.uint64(8) | letters[end - 1]
+                at = np.flatnonzero(self.likely[self._slot(keys)])
+                found = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
+                same = self.keys[found] == keys[at]
+                if same.any():
+                    yield start, end, at[same], self.numbers[found[same]]
 
     def _by_length(self, words: list[str]) -> Iterator[tuple[int, list[int], list[bytes]]]:
         groups = defaultdict(list)
@@ -84,8 +103,8 @@ class Segmentations:
         for length, at, group in self._by_length(words):
             ahead = np.zeros((length + 1, len(group), self.probs.shape[1]))
             ahead[0] = 1
-            for start, end, ids in self._cuts(group, length):
-                ahead[end] += ahead[start] * self.probs[ids]
+            for start, end, some, ids in self._cuts(group, length):
+                ahead[end, some] += ahead[start, some] * self.probs[ids]
             out[at] = np.log(ahead[length])
         return out
 
@@ -96,14 +115,14 @@ class Segmentations:
             cuts = list(self._cuts(group, length))
             ahead, behind = np.zeros((2, length + 1, len(group)))
             ahead[0] = behind[length] = 1
-            for start, end, ids in cuts:
-                ahead[end] += ahead[start] * probs[ids]
-            for start, end, ids in reversed(sorted(cuts, key=lambda c: c[0])):
-                behind[start] += behind[end] * probs[ids]
-            for start, end, ids in cuts:
-                share = ahead[start] * probs[ids] * behind[end] / ahead[length]
-                total += np.bincount(ids, share * weights[at], len(total))
-        return total[:-1]
+            for start, end, some, ids in cuts:
+                ahead[end, some] += ahead[start, some] * probs[ids]
+            for start, end, some, ids in sorted(cuts, key=lambda c: -c[0]):
+                behind[start, some] += behind[end, some] * probs[ids]
+            for start, end, some, ids in cuts:
+                share = ahead[start, some] * probs[ids] * behind[end, some] / ahead[length, some]
+                np.add.at(total, ids, share * weights[at][some])
+        return total
 
 
 def fit_pieces(labelled: DataFrame, pieces: dict[bytes, int]) -> tuple[list[str], np.ndarray]:
