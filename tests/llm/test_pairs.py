@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from centroidal.llm import tables
 from centroidal.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from centroidal.llm.passages import SHORTEST, compact_windows, near_duplicate_passages
 from centroidal.llm.repeats import anchors, without_later_copies
@@ -113,6 +114,31 @@ def test_shared_passages_are_found_and_clean_texts_left_alone(docs):
     assert all(r.end - r.start >= SHORTEST + 4 and r.similarity >= 0.8 for r in found)
 
 
+def test_repeats_are_found_where_other_documents_share_only_their_middle(spark):
+    rows = []
+    for i in range(12):
+        middle, ends = words(100 + i, 40), [words(200 + i, 6), words(300 + i, 6)]
+        passage = ends[0] + middle + ends[1]
+        for doc, shared in enumerate([middle, passage, passage, middle]):
+            rows.append((10 * i + doc, " ".join(words(1000 + 10 * i + doc, 30) + shared + words(2000 + 10 * i + doc, 30))))
+    found = near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(10 * i + 1, 10 * i + 2) for i in range(12)} <= {(r.first_id, r.doc_id) for r in found}
+
+
+@pytest.mark.parametrize("piece", [5, 1 << 18])
+def test_word_hashes_tell_words_apart_and_stop_at_borders(monkeypatch, piece):
+    monkeypatch.setattr(tables, "_PIECE", piece)
+    rng, known = np.random.default_rng(3), {}
+    for _ in range(300):
+        texts = [bytes(rng.choice(list(b"aAbB \t\n\x0c\x00\xc3"), rng.integers(0, 20)).astype(np.uint8)) for _ in range(3)]
+        hashes, starts = tables.word_hashes(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])[:-1])
+        expected = [w.lower() for t in texts for w in t.split()]
+        assert len(hashes) == len(starts) == len(expected)
+        for word, found in zip(expected, hashes.tolist(), strict=True):
+            assert known.setdefault(word, found) == found
+    assert len(set(known.values())) == len(known)
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(7)
     base = rng.normal(size=(6, 16))
