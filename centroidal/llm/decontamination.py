@@ -3,12 +3,13 @@
 Numbers, names and units become typed placeholders, so a question that was asked
 again with other values keeps its template. Windows of ``WIDTH`` template words
 are joined by hash. A document leaks an item if it holds enough of the item's
-windows and the values in the slots were replaced consistently.
+windows in one place and the values in the slots were replaced consistently there.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
 
@@ -132,6 +133,54 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
     return texts.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(cut, _WINDOW)
 
 
+def consistency(old: list[str], new: list[str]) -> float:
+    """The share of slots whose value pair is the commonest one on both of its sides."""
+    counts = Counter(zip(old, new, strict=True))
+    ranked = sorted(counts, key=lambda p: (-counts[p], p))
+    by_old, by_new = {}, {}
+    for pair in ranked:
+        by_old.setdefault(pair[0], pair)
+        by_new.setdefault(pair[1], pair)
+    return sum(n for p, n in counts.items() if by_old[p[0]] == p == by_new[p[1]]) / len(old) if old else 1.0
+
+
+def best_occurrence(places: np.ndarray, item_places: np.ndarray, slots: np.ndarray, item_slots: np.ndarray,
+                    windows: int) -> tuple[float, float]:
+    """Share and consistency of the occurrence of an item that fits best in a document.
+
+    The arguments are the matches of the document's windows with the item's. In one
+    occurrence, all stand about as far from their place in the item. Two occurrences
+    are more than ``windows`` apart, so words added inside one may shift it so far.
+    An item that is torn further apart is judged from all matches.
+    """
+    shifts = np.asarray(places, np.int64) - item_places
+    order = np.argsort(shifts, kind="stable")
+    shifts, item_places = shifts[order], np.asarray(item_places, np.int64)[order]
+    sizes = np.array([len(slots[i]) for i in order])
+
+    def judged(shift: int, reach: int) -> tuple[bool, float, float]:
+        low, high = np.searchsorted(shifts, [shift - reach, shift + reach + 1])
+        near = item_places[low:high]
+        # Of several matches of an item's window, the one that stands closest counts.
+        rank = np.lexsort((sizes[low:high], np.abs(shifts[low:high] - shift), near))
+        chosen = rank[np.append(True, np.diff(near[rank]) > 0)] + low
+        share = len(chosen) / windows
+        if share < LEAST_SHARE:
+            return False, share, 0.0
+        same = consistency([v for i in order[chosen] for v in item_slots[i]], [v for i in order[chosen] for v in slots[i]])
+        return same >= LEAST_CONSISTENT, share, same
+
+    best, whole = (False, 0.0, 0.0), (True, 1.0, 1.0)
+    values, counts = np.unique(shifts, return_counts=True)
+    for shift in values[np.argsort(-counts, kind="stable")].tolist():
+        best = max(best, judged(shift, windows))
+        if best == whole:
+            break
+    if not best[0]:
+        best = max(best, judged(int(values[counts.argmax()]), int(shifts[-1] - shifts[0])))
+    return best[1:]
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items (item_id, text) that documents (doc_id, text) hold.
 
@@ -149,22 +198,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = staged(template_windows(docs.select("doc_id", "text"), wanted).drop("windows").join(
         items, "template").filter(F.size("slots") == F.size("item_slots")), "window-matches")
 
-    pair = ["doc_id", "text_hash", "item_id", "item_hash"]
-    shares = found.groupBy(*pair).agg(
-        (F.count_distinct("item_place") / F.first("item_windows")).alias("share"))
-    values = found.filter(F.size("slots") > 0).select(*pair, F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).groupBy(
-        *pair, F.col("s.item_slots").alias("old"), F.col("s.slots").alias("new")).count()
-    # A value pair agrees if it is the commonest one on both of its sides.
-    old, new = (Window.partitionBy(*pair, c).orderBy(F.desc("count"), "old", "new") for c in ("old", "new"))
-    agree = (F.row_number().over(old) == 1) & (F.row_number().over(new) == 1)
-    slots = values.withColumn("agree", agree).groupBy(*pair).agg(
-        (F.sum(F.when(F.col("agree"), F.col("count")).otherwise(0)) / F.sum("count")).alias("consistent"))
-    renamed = slots.select(*[F.col(c).alias(f"_{c}") for c in pair], "consistent")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in pair]
-    return shares.filter(F.col("share") >= LEAST_SHARE).join(renamed, same, "left").select(
-        "doc_id", "text_hash", "item_id", "share", F.coalesce("consistent", F.lit(1.0)).alias("consistent")).filter(
-        F.col("consistent") >= LEAST_CONSISTENT).groupBy("doc_id", "text_hash", "item_id").agg(
-        F.max("share").alias("share"), F.max("consistent").alias("consistent"))
+    def judge(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([best_occurrence(*row) for row in zip(*batch, strict=True)], columns=["share", "consistent"])
+
+    columns = ["place", "item_place", "slots", "item_slots"]
+    pairs = found.groupBy("doc_id", "text_hash", "item_id", "item_hash").agg(
+        F.first("item_windows").alias("item_windows"), F.size(F.collect_set("item_place")).alias("held"),
+        F.collect_list(F.struct(*columns)).alias("m")).filter(F.col("held") >= LEAST_SHARE * F.col("item_windows"))
+    best = F.pandas_udf(judge, "share double, consistent double")(*[F.col(f"m.{c}") for c in columns], "item_windows")
+    return pairs.select("doc_id", "text_hash", "item_id", best.alias("best")).filter(
+        (F.col("best.share") >= LEAST_SHARE) & (F.col("best.consistent") >= LEAST_CONSISTENT)).groupBy(
+        "doc_id", "text_hash", "item_id").agg(F.max("best.share").alias("share"), F.max("best.consistent").alias("consistent"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

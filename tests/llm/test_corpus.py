@@ -130,6 +130,18 @@ def test_questions_with_other_values_are_leaks(spark):
     assert without_leaks(docs, items.limit(0)).count() == 7 and leaked_items(docs.limit(0), items).count() == 0
 
 
+def test_copies_beside_other_uses_of_their_template_are_leaks(spark):
+    # Made-up questions; the documents hold one as it is and its template with other values.
+    asked = "If {} buys {} apples for {} dollars and then {} pears, how many does {} have after {} days of eating?"
+    first, second = asked.format("Anna", 3, 12, 4, "Anna", 5), asked.format("Bertha", 9, 70, 8, "Bertha", 2)
+    row = "Which number comes next after 3 8 1 9 4 7 2 in this list here?"
+    items = spark.createDataFrame([(1, first), (2, second), (3, row)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{first} Some words between. {asked.format('Carl', 3, 3, 12, 'Dora', 4)}"),
+                                  (2, f"{first} {second}"), (3, row)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()}
+    assert {(1, 1), (2, 1), (2, 2), (3, 3)} <= found and not {(1, 3), (2, 3), (3, 1), (3, 2)} & found
+
+
 def test_word_probability_sums_over_all_segmentations():
     pieces = {p: i for i, p in enumerate([b"a", b"b", b"ab", b"ba", b"aba"])}
     probs = np.array([[0.3, 0.1], [0.2, 0.2], [0.1, 0.4], [0.3, 0.2], [0.1, 0.1]])
