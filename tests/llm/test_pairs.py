@@ -125,6 +125,17 @@ def test_repeats_are_found_where_other_documents_share_only_their_middle(spark):
     assert {(10 * i + 1, 10 * i + 2) for i in range(12)} <= {(r.first_id, r.doc_id) for r in found}
 
 
+def test_copies_of_a_passage_in_the_middle_of_many_variants_are_found(spark):
+    # One passage in 41 documents, each with another word changed; only document 20 has it unchanged.
+    passage = words(7, 50)
+    texts = [words(3000 + i, 20) + (passage if i == 20 else edited(passage, 4 + i)) + words(4000 + i, 20) for i in range(41)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = [shingles(" ".join(t[20:70]), 5) for t in texts]
+    expected = {i for i in range(41) if any(len(sets[i] & s) >= 0.8 * len(sets[i] | s) for s in sets[:i])}
+    found = {r.doc_id for r in near_duplicate_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(expected) >= 20 and len(expected - found) <= 1
+
+
 @pytest.mark.parametrize("piece", [5, 1 << 18])
 def test_word_hashes_tell_words_apart_and_stop_at_borders(monkeypatch, piece):
     monkeypatch.setattr(tables, "_PIECE", piece)
