@@ -1,7 +1,8 @@
 """Benchmark decontamination by templates.
 
 Numbers, names and units become typed placeholders, so a question that was asked
-again with other values keeps its template. Windows of ``WIDTH`` template words
+again with other values keeps its template. A capitalised word that starts a
+sentence may be a name or not, so windows over one have a template for each. Windows of ``WIDTH`` template words
 are joined by hash. A document leaks an item if it holds enough of the item's
 windows in one place and the values in the slots were replaced consistently there.
 """
@@ -84,8 +85,11 @@ class Templates:
             elif core[0].isupper() and not core.isupper():
                 self.kinds[i] = CAPITAL
 
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
-        """Hashes, kinds and places of the template's words, and all words as written."""
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+        """Hashes, kinds and places of the template's words, which of them may be names, and all words as written.
+
+        Words that may be names are the capitalised ones at the start of a sentence; they count as plain.
+        """
         words = (text or "").replace("\n", " \0 ").split()
         if self.used > self.most:
             self.clear()
@@ -99,18 +103,20 @@ class Templates:
         after = np.maximum.accumulate(np.where(real, np.arange(len(ids)), -1)) if len(ids) else ids
         previous = np.concatenate([[-1], after[:-1]]) if len(ids) else ids
         follows_number = (previous >= 0) & (kinds[previous] == NUMERIC) if len(ids) else first
-        kinds = np.where((kinds == CAPITAL) & first, PLAIN, kinds)
+        unsure = (kinds == CAPITAL) & first
+        kinds = np.where(unsure, PLAIN, kinds)
         kinds = np.where((kinds == UNIT) & ~follows_number, PLAIN, kinds)
         hashes = np.where(kinds == PLAIN, self.hashes[ids], kinds.astype(np.uint64))
         at = np.flatnonzero(real)
-        return hashes[at], kinds[at], at, words
+        return hashes[at], kinds[at], at, unsure[at], words
 
 
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """The template windows of ``texts`` (doc_id, text) with the values in their slots.
 
     ``wanted`` marks hashes (by their low bits) that can match; others are left
-    out. Texts of fewer than ``WIDTH`` words have no window.
+    out. Texts of fewer than ``WIDTH`` words have no window. A window over a
+    capitalised start of a sentence comes a second time with a name there.
     """
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -119,14 +125,18 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
         for batch in batches:
             rows = []
             for doc, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
-                hashes, kinds, at, words = templates(text)
+                hashes, kinds, at, unsure, words = templates(text)
                 if len(hashes) < WIDTH:
                     continue
-                found = shingle_hashes(hashes, WIDTH)
-                keep = range(len(found)) if shared is None else np.flatnonzero(shared.value[found & mask])
-                for i in keep:
-                    slots = [words[at[j]].strip(".,;:!?").lower() for j in range(i, i + WIDTH) if kinds[j] != PLAIN]
-                    rows.append((doc, text_hash, i, int(found[i:i + 1].view(np.int64)[0]), slots, len(found)))
+                over = np.convolve(unsure, np.ones(WIDTH, int), "valid") > 0
+                for named in (False, True) if over.any() else (False,):
+                    if named:
+                        hashes, kinds = np.where(unsure, np.uint64(CAPITAL), hashes), np.where(unsure, CAPITAL, kinds)
+                    found = shingle_hashes(hashes, WIDTH)
+                    keep = np.ones(len(found), bool) if shared is None else shared.value[found & mask]
+                    for i in np.flatnonzero(keep & over if named else keep):
+                        slots = [words[at[j]].strip(".,;:!?").lower() for j in range(i, i + WIDTH) if kinds[j] != PLAIN]
+                        rows.append((doc, text_hash, i, int(found[i:i + 1].view(np.int64)[0]), slots, len(found)))
             out = pd.DataFrame(rows, columns=["doc_id", "text_hash", "place", "template", "slots", "windows"])
             yield out.astype({"doc_id": "Int64"})
 

@@ -142,6 +142,15 @@ def test_copies_beside_other_uses_of_their_template_are_leaks(spark):
     assert {(1, 1), (2, 1), (2, 2), (3, 3)} <= found and not {(1, 3), (2, 3), (3, 1), (3, 2)} & found
 
 
+def test_names_at_the_start_of_sentences_can_be_replaced(spark):
+    # Made-up questions.
+    asked = "{0} has {2} apples. {1} gives {0} {3} more. How many apples does {0} have now?"
+    items = spark.createDataFrame([(1, asked.format("Tom", "Ann", 3, 5))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, asked.format("Bob", "Eve", 4, 9)), (2, asked.format("Tom", "Ann", 3, 5)),
+                                  (3, "Here it is: " + asked.format("Carl", "Dora", 8, 2))], "doc_id long, text string")
+    assert {r.doc_id for r in leaked_items(docs, items).collect()} == {1, 2, 3}
+
+
 def test_word_probability_sums_over_all_segmentations():
     pieces = {p: i for i, p in enumerate([b"a", b"b", b"ab", b"ba", b"aba"])}
     probs = np.array([[0.3, 0.1], [0.2, 0.2], [0.1, 0.4], [0.3, 0.2], [0.1, 0.1]])
