@@ -25,6 +25,8 @@ from centroidal.llm.tables import read_table
 LETTERS = re.compile(r"[^\W\d_]{1,16}")
 #: Longest piece in bytes that a word is cut into.
 LONGEST = 8
+#: Bytes after which sums over segmentations are brought back to about 1.
+RESCALED = 4
 #: Bits of the filter that spares most parts of words the search among pieces.
 FILTER_BITS = 20
 #: Added to every expected piece count.
@@ -98,14 +100,26 @@ class Segmentations:
             yield length, [i for i, _ in rows], [b for _, b in rows]
 
     def log_probability(self, words: list[str]) -> np.ndarray:
-        """One row per word, one column per language."""
+        """One row per word, one column per language.
+
+        Sums are rescaled on the way, so no word's probability becomes zero,
+        however rare its pieces are.
+        """
         out = np.zeros((len(words), self.probs.shape[1]))
         for length, at, group in self._by_length(words):
             ahead = np.zeros((length + 1, len(group), self.probs.shape[1]))
             ahead[0] = 1
+            logs, done = np.zeros(ahead.shape[1:]), 0
             for start, end, some, ids in self._cuts(group, length):
+                if end - 1 >= done + RESCALED:
+                    # Later pieces start at one of these places.
+                    done, recent = end - 1, ahead[max(0, end - LONGEST):end]
+                    scale = recent.max(axis=0)
+                    scale[scale == 0] = 1
+                    recent /= scale
+                    logs += np.log(scale)
                 ahead[end, some] += ahead[start, some] * self.probs[ids]
-            out[at] = np.log(ahead[length])
+            out[at] = np.log(ahead[length]) + logs
         return out
 
     def expected_pieces(self, words: list[str], weights: np.ndarray) -> np.ndarray:

@@ -164,6 +164,13 @@ def test_word_probability_sums_over_all_segmentations():
         assert np.allclose(np.exp(Segmentations(pieces, probs).log_probability([word])[0]), expected)
 
 
+def test_words_of_rare_pieces_keep_a_probability():
+    pieces = {bytes([b]): b for b in range(256)}
+    word = "\U0001d41a" * 15
+    found = Segmentations(pieces, np.tile([1e-9, 1e-12], (256, 1))).log_probability([word, "ab"])
+    assert np.allclose(found, [60 * np.log([1e-9, 1e-12]), 2 * np.log([1e-9, 1e-12])])
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     out = identify_languages(spark, small_dir)
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
