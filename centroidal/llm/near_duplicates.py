@@ -211,25 +211,28 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80)
     """The group of near-duplicates of every row of ``docs`` (doc_id, text).
 
     Columns: doc_id, text_hash, n_shingles, component_id (the smallest doc_id that
-    links reach). A text without words has the empty set and is linked with
+    links reach), first_hash (the smallest text_hash with that id there). A text without words has the empty set and is linked with
     nothing. Repeated rows are in one group. Null ids come last.
     """
     signed, roots = near_duplicate_nodes(docs, width, percent)
-    firsts = signed.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
+    firsts = signed.filter("node is not null").groupBy("node").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first"))
     grouped = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    grouped = staged(grouped.withColumn("component_id", F.min("first").over(Window.partitionBy("root"))).select(
-        "node", "component_id"), "groups")
-    return signed.join(grouped, "node", "left").select("doc_id", "text_hash", "n_shingles", F.when(
-        F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    grouped = staged(grouped.withColumn("first", F.min("first").over(Window.partitionBy("root"))).select(
+        "node", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("first_hash")), "groups")
+    alone = F.col("n_shingles") == 0
+    return signed.join(grouped, "node", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(alone, F.col("text_hash")).otherwise(F.col("first_hash")).alias("first_hash"))
 
 
 def without_near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` per group of near-duplicates, the one with the smallest doc_id.
 
-    All columns stay. Rows without words stay too, repeated ones once.
+    Null ids come last, and the text's hash decides between equal ids. All columns stay. Rows without words stay too, repeated ones once.
     """
     groups = near_duplicate_groups(docs, width=width, percent=percent)
-    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_hash"))
     keys = groups.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"), F.max(stays).alias("stays"))
     keys = staged(keys.filter("n > 1 or not stays").select(
         F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "stays"), "left-out")

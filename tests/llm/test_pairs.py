@@ -66,6 +66,13 @@ def test_one_row_of_each_near_duplicate_group_stays(docs):
     assert ids.count(1) == 1 and 4 not in ids and 16 not in ids and 13 in ids
 
 
+def test_one_of_the_near_copies_with_equal_or_no_ids_stays(spark):
+    a, b = words(11, 120), words(12, 120)
+    rows = [(i, " ".join(edited(text, *places))) for i, text in ((None, a), (5, b)) for places in ((), (50,), (90,))]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["5", "None"]
+
+
 def test_later_copies_match_byte_by_byte_search(docs):
     rows = sorted(((i if i is not None else 1 << 62, (t or "").encode()) for i, t in corpus()), key=lambda r: r[0])
     expected = []
