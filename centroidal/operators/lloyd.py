@@ -15,15 +15,21 @@ unchanged cluster could move by its last bit, which the nested stop rule
 magnifies. A cluster whose members (count and two 64-bit hash XORs of the
 member ids) are unchanged since the previous assignment therefore keeps its
 centroid exactly.
+
+Small sets are compared in generated code. Wide ones, and several runs over the
+same points, are compared column by column on whole batches (``_batch_pass``).
+Both sum a distance in vector order, so they find the same clusters.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -132,6 +138,49 @@ def nearest_sql(dists) -> tuple[str, str]:
     return case, best
 
 
+def id_hashes(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A well-spread 64-bit hash of each id."""
+    with np.errstate(over="ignore"):
+        x = ids.astype(np.uint64) + np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (x ^ (x >> np.uint64(31))).view(np.int64)
+
+
+def nearest_in_batch(xs: Sequence[np.ndarray], centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centroid and squared distance of each point, given column by column."""
+    best, cluster = np.full(len(xs[0]), np.inf), np.zeros(len(xs[0]), np.int64)
+    for j, centroid in enumerate(centroids):
+        total = (xs[0] - centroid[0]) ** 2
+        for x, c in zip(xs[1:], centroid[1:]):
+            total += (x - c) ** 2
+        nearer = total < best
+        best[nearer], cluster[nearer] = total[nearer], j
+    return cluster, best
+
+
+class BatchSums:
+    """Per cluster of one run: members, squared distances, id hashes and coordinate sums."""
+
+    def __init__(self, centroids: Sequence[Sequence[float]]):
+        self.centroids = np.asarray(centroids, np.float64)
+        k, width = self.centroids.shape
+        self.n, self.sse, self.sums = np.zeros(k, np.int64), np.zeros(k), np.zeros((k, width))
+        self.hashes = np.zeros((2, k), np.int64)
+
+    def add(self, ids: np.ndarray, xs: Sequence[np.ndarray]) -> None:
+        k = len(self.n)
+        cluster, distance = nearest_in_batch(xs, self.centroids)
+        self.n += np.bincount(cluster, minlength=k)
+        self.sse += np.bincount(cluster, distance, k)
+        for i, x in enumerate(xs):
+            self.sums[:, i] += np.bincount(cluster, x, k)
+        order = np.argsort(cluster, kind="stable")
+        present, starts = np.unique(cluster[order], return_index=True)
+        for hashes, seed in zip(self.hashes, (1, 2)):
+            hashes[present] ^= np.bitwise_xor.reduceat(id_hashes(ids[order], seed), starts)
+
+
 def _fingerprints(rows, k):
     return {r["_c"]: (r["n"], r["h1"], r["h2"]) for r in rows if r["_c"] is not None and r["_c"] < k}
 
@@ -141,12 +190,14 @@ class Lloyd:
 
     def __init__(self, points: DataFrame, *, group_col: str | None = None, id_col: str = "row_id",
                  features: str = "features", width: int | None = None, check_points: bool = True,
-                 unroll_limit: int = 128, shared: bool = False):
+                 unroll_limit: int = 128, shared: bool = False, order_by: str | None = None):
         self.spark = points.sparkSession
         self.group_col = group_col
         self.unroll_limit = unroll_limit
-        # shared: every run uses all points (no group column); see _shared_pass.
+        # shared: every run uses all points (no group column).
         self.shared = shared
+        # Fingerprints of the two kinds of passes differ, so an engine keeps to one.
+        self.batches = True if shared else None
         if shared and group_col is not None:
             raise ValueError("shared runs use all points; drop group_col")
         if width is None:
@@ -160,6 +211,7 @@ class Lloyd:
         proj = points.select(
             g.alias("_g"), F.col(id_col).cast("long").alias("_id"),
             *[F.get(arr, i).alias(f"_x{i}") for i in range(width)],
+            *([F.col(order_by).alias("_order")] if order_by else []),
             F.size(arr).alias("_w"),
         )
         if check_points:
@@ -174,6 +226,11 @@ class Lloyd:
         self.view = f"centroidal_points_{uuid.uuid4().hex}"
         self.points.createOrReplaceTempView(self.view)
 
+    def cached_points(self) -> DataFrame:
+        """The cached points as ``group, order, features``; needs ``order_by``."""
+        xs = F.array(*[F.col(f"_x{i}") for i in range(self.width)])
+        return self.points.select(F.col("_g").alias("group"), F.col("_order").alias("order"), xs.alias("features"))
+
     def close(self) -> None:
         self.spark.catalog.dropTempView(self.view)
         self.points.unpersist()
@@ -197,10 +254,12 @@ class Lloyd:
         return out
 
     def _pass(self, sets: Mapping) -> dict:
-        if self.shared:
-            return self._shared_pass(sets)
         kmax = max(len(c) for c in sets.values())
         w = self.width
+        if self.batches is None:
+            self.batches = kmax * w > self.unroll_limit
+        if self.batches:
+            return self._batch_pass(sets)
         xs = [f"_x{i}" for i in range(w)]
         cols = ", ".join(xs)
         if len(sets) > 1 and len(sets) * kmax * w * 8 > BROADCAST_LIMIT_BYTES:
@@ -209,68 +268,66 @@ class Lloyd:
             groups = list(sets)
             half = len(groups) // 2
             return self._pass({g: sets[g] for g in groups[:half]}) | self._pass({g: sets[g] for g in groups[half:]})
-        hint = "/*+ BROADCAST(t) */ "
         gtype = self.group_type.simpleString()
-        if kmax * w <= self.unroll_limit:
-            # Centroid coordinates arrive as columns of a small VALUES table,
-            # so every iteration generates the same code (compiled once) and
-            # the distance is plain arithmetic in generated code.
-            names = [f"_c{j}_{i}" for j in range(kmax) for i in range(w)]
-            rows = []
-            for gkey, cents in sets.items():
-                vals = []
-                for j in range(kmax):
-                    vals.extend(cents[j] if j < len(cents) else [None] * w)
-                rows.append("(" + ", ".join([sql_literal(gkey)] + [sql_double(v) for v in vals]) + ")")
-            dists = ", ".join(
-                f"{distance_sql(xs, [f'_c{j}_{i}' for i in range(w)])} AS _d{j}" for j in range(kmax))
-            cid, d = nearest_sql([f"_d{j}" for j in range(kmax)])
-            joined = (
-                f"SELECT {hint}p._g, p._id, {', '.join('p.' + x for x in xs)}, {dists} "
-                f"FROM {self.view} p JOIN (SELECT CAST(_g AS {gtype}) AS _g, {', '.join(names)} "
-                f"FROM VALUES {', '.join(rows)} AS v(_g, {', '.join(names)})) t ON p._g = t._g"
-            )
-            source = f"SELECT _g, _id, {cols}, {cid} AS _c, {d} AS _d FROM ({joined})"
-        else:
-            # Wide sets: each group's centroids as one array; the distance
-            # loops run in array functions, keeping the plan small.
-            best = ("array_min(transform(_cents, (c, j) -> named_struct('d', aggregate("
-                    "zip_with(_f, c, (x, y) -> (x - y) * (x - y)), 0D, (s, v) -> s + v), 'id', j)))")
-            def arr(cents):
-                return "array(" + ", ".join(
-                    "array(" + ", ".join(sql_double(v) for v in c) + ")" for c in cents) + ")"
-            rows = ", ".join(f"({sql_literal(g)}, {arr(c)})" for g, c in sets.items())
-            base = (
-                f"SELECT {hint}p._g, p._id, {', '.join('p.' + x for x in xs)}, t._cents, "
-                f"array({', '.join('p.' + x for x in xs)}) AS _f "
-                f"FROM {self.view} p JOIN (SELECT CAST(_g AS {gtype}) AS _g, _cents "
-                f"FROM VALUES {rows} AS v(_g, _cents)) t ON p._g = t._g"
-            )
-            source = (
-                f"SELECT _g, _id, {cols}, _b.id AS _c, _b.d AS _d FROM "
-                f"(SELECT _g, _id, {cols}, {best} AS _b FROM ({base}))"
-            )
+        # Centroid coordinates arrive as columns of a small VALUES table,
+        # so every iteration generates the same code (compiled once) and
+        # the distance is plain arithmetic in generated code.
+        names = [f"_c{j}_{i}" for j in range(kmax) for i in range(w)]
+        rows = []
+        for gkey, cents in sets.items():
+            vals = []
+            for j in range(kmax):
+                vals.extend(cents[j] if j < len(cents) else [None] * w)
+            rows.append("(" + ", ".join([sql_literal(gkey)] + [sql_double(v) for v in vals]) + ")")
+        dists = ", ".join(
+            f"{distance_sql(xs, [f'_c{j}_{i}' for i in range(w)])} AS _d{j}" for j in range(kmax))
+        cid, d = nearest_sql([f"_d{j}" for j in range(kmax)])
+        joined = (
+            f"SELECT /*+ BROADCAST(t) */ p._g, p._id, {', '.join('p.' + x for x in xs)}, {dists} "
+            f"FROM {self.view} p JOIN (SELECT CAST(_g AS {gtype}) AS _g, {', '.join(names)} "
+            f"FROM VALUES {', '.join(rows)} AS v(_g, {', '.join(names)})) t ON p._g = t._g"
+        )
+        source = f"SELECT _g, _id, {cols}, {cid} AS _c, {d} AS _d FROM ({joined})"
         return self._collect(self._aggregate_sql(source, "_g"), lambda g: g)
 
-    def _shared_pass(self, sets: Mapping) -> dict:
-        """All runs over the same points: each point finds its nearest centroid
-        in every run's set (array functions), and the per-run answers are
-        exploded into (run, cluster) rows and partially aggregated in the same
-        stage, so the points are cached once whatever the number of runs."""
-        xs = [f"_x{i}" for i in range(self.width)]
-        cols = ", ".join(xs)
-        keys = list(sets)
-        lit_sets = "array(" + ", ".join(
-            "array(" + ", ".join("array(" + ", ".join(sql_double(v) for v in c) + ")" for c in sets[g]) + ")"
-            for g in keys) + ")"
-        best = ("transform(_sets, cs -> array_min(transform(cs, (c, j) -> named_struct('d', aggregate("
-                "zip_with(_f, c, (x, y) -> (x - y) * (x - y)), 0D, (s, v) -> s + v), 'id', j))))")
-        source = (
-            f"SELECT _r, _id, {cols}, _m.id AS _c, _m.d AS _d FROM ("
-            f"SELECT _id, {cols}, posexplode({best}) AS (_r, _m) FROM ("
-            f"SELECT _id, {cols}, array({cols}) AS _f, {lit_sets} AS _sets FROM {self.view}))"
-        )
-        return self._collect(self._aggregate_sql(source, "_r"), lambda r: keys[r])
+    def _batch_pass(self, sets: Mapping) -> dict:
+        """The same sums from whole batches of points, for wide sets and shared runs.
+
+        A task adds up its points and sends one row per run and cluster.
+        """
+        keys, width, shared = list(sets), self.width, self.shared
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            runs = {key: BatchSums(sets[key]) for key in keys}
+            for batch in batches:
+                ids, *xs = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(1, width + 2))
+                if shared:
+                    for run in runs.values():
+                        run.add(ids, xs)
+                    continue
+                groups = batch.column(0).dictionary_encode()
+                codes = groups.indices.to_numpy(zero_copy_only=False)
+                for code, key in enumerate(groups.dictionary.to_pylist()):
+                    if key in runs:
+                        here = codes == code
+                        runs[key].add(ids[here], [x[here] for x in xs])
+            for nr, run in enumerate(runs.values()):
+                held = np.flatnonzero(run.n)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(held), nr, np.int32)), pa.array(held.astype(np.int32)), pa.array(run.n[held]),
+                    pa.array(run.sse[held]), *[pa.array(h[held]) for h in run.hashes],
+                    pa.array(list(run.sums[held]), pa.list_(pa.float64())),
+                ], names=["_grp", "_c", "n", "sse", "h1", "h2", "sums"])
+
+        parts = self.points.select("_g", "_id", *[f"_x{i}" for i in range(width)]).mapInArrow(
+            add_up, "_grp int, _c int, n long, sse double, h1 long, h2 long, sums array<double>")
+        added = parts.groupBy("_grp", "_c").agg(*[F.expr(e) for e in (
+            "sum(n) AS n", "sum(sse) AS sse", "bit_xor(h1) AS h1", "bit_xor(h2) AS h2",
+            *[f"sum(sums[{i}]) AS s{i}" for i in range(width)])])
+        out: dict = {}
+        for r in added.collect():
+            out.setdefault(keys[r["_grp"]], []).append(r)
+        return out
 
     def evaluate(self, sets: Mapping) -> dict:
         """Per group: member counts and total squared distance under ``sets``."""
@@ -369,21 +426,24 @@ class Lloyd:
 
 def fit(points: DataFrame, k: int, *, init: Sequence[Sequence[float]] | None = None,
         max_iter: int = 100, tol: float = 0.1, rule: str = "nested", order_by: str = "row_key",
-        id_col: str = "row_id", features: str = "features", on_empty: str = "keep",
-        on_iteration=None) -> FitResult:
+        id_col: str = "row_id", features: str = "features", width: int | None = None,
+        on_empty: str = "keep", on_iteration=None) -> FitResult:
     """Fit one k-means model on valid points (``id_col``, ``features``).
 
-    Seeds are the first k points by ``order_by`` unless ``init`` is given.
+    Seeds are the first k points by ``order_by`` unless ``init`` is given. The points
+    are read once if ``width``, the length of their vectors, is given or in ``init``.
     """
     from centroidal.operators.seeding import first_k
 
     spec = RunSpec(k, max_iter, tol, rule)
     spec.check()
-    seeds = [list(c) for c in init] if init is not None else [v for _, v in first_k(points, k, order_by, features)]
-    if len(seeds) != k:
-        raise ValueError("init must hold k centroids")
-    engine = Lloyd(points, id_col=id_col, features=features, width=len(seeds[0]))
+    if init is not None:
+        if len(init) != k:
+            raise ValueError("init must hold k centroids")
+        width = len(init[0])
+    engine = Lloyd(points, id_col=id_col, features=features, width=width, order_by=None if init else order_by)
     try:
+        seeds = [list(c) for c in init] if init else [v for _, v in first_k(engine.cached_points(), k, "order")]
         return engine.run({"all": seeds}, {"all": spec}, on_empty=on_empty,
                           on_iteration=on_iteration)["all"]
     finally:

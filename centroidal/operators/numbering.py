@@ -1,82 +1,80 @@
 """Dense row numbering in parallel.
 
 ``row_number()`` over an unpartitioned window runs in a single task, and
-``monotonically_increasing_id`` leaves gaps. Instead the rows are range
-partitioned and sorted by the order key, each row takes its position within
-its partition, the partition contents are fixed by a reliable checkpoint, and
-one small aggregate (one row per partition) gives each partition's offset.
-A hot key is split across partitions by the later sort columns, because the
-range bounds are sampled over the whole key.
+``monotonically_increasing_id`` leaves gaps. Here the order is cut into pieces,
+such as the files of a landed table. The rows of each piece are counted, the
+sorted counts give every piece the number it starts from, and rows are numbered
+within their piece. Only keys and counts are stored on the way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from centroidal.session import checkpoint_root
 
+# Pieces whose start numbers are small enough to send to every task.
+FEW_PIECES = 200_000
 
-# Bytes of input, as the optimizer estimates them, that one partition numbers.
-PARTITION_BYTES = 256 * 1024 * 1024
-# One offset per partition goes into the plan, and estimates after joins can be far too high.
-MOST_PARTITIONS = 20_000
 
+def piece_starts(pieces: DataFrame, few: bool) -> DataFrame:
+    """``_piece`` and ``_start``, the number of rows that stand before it.
 
-def _partition_count(df: DataFrame, requested: int | None) -> int:
-    """As many partitions as asked for, else enough for the size of the input."""
-    if requested:
-        return int(requested)
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, least, min(size // PARTITION_BYTES, MOST_PARTITIONS))
+    ``pieces`` has one row per piece: the struct ``_piece``, which sorts like the
+    rows, and their number ``_n``. Only few pieces are added up in one task.
+    """
+    if few:
+        before = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+        return pieces.select("_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    # A range partition samples its bounds, so its outcome is fixed once.
+    placed = pieces.repartitionByRange("_piece").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(F.sum("_n").alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_part").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0))).join(
+        F.broadcast(parts), "_part").select("_piece", (F.col("_before") + F.col("_inside")).alias("_start"))
 
 
 def with_row_keys(
     df: DataFrame,
     order_by: Sequence[str],
     *,
-    partition_by: Sequence[str] | None = None,
+    pieces: Sequence[Column] = (),
+    partition_by: Sequence[str] = (),
     id_col: str = "row_id",
     key_col: str | None = "row_key",
     prefix: str = "row",
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Number rows 1..N in ``order_by`` order (within ``partition_by`` groups).
 
-    Rows equal in every order column may take their numbers in any order.
-    ``key_col`` receives ``prefix`` followed by the number, unpadded.
+    ``pieces`` cuts the rows: those smaller in these expressions come first, and
+    ``order_by`` orders the rows of one piece, which are numbered in one task. By
+    default rows equal in the first order column are a piece. Nulls come first. Rows
+    equal in every order column may take their numbers in any order. ``key_col``
+    receives ``prefix`` followed by the number, unpadded.
     """
-    groups = list(partition_by or [])
-    keys = groups + [c for c in order_by if c not in groups]
-    n = _partition_count(df, num_partitions)
+    cuts = [F.col(c) for c in partition_by] + list(pieces or [F.col(order_by[0])])
+    # Structs compare nulls as equal, both in the join and in the window.
+    cut = df.withColumn("_piece", F.struct(*[c.alias(f"p{i}") for i, c in enumerate(cuts)]))
     checkpoint_root(df.sparkSession)
-    ordered = (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys])
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn(
-            "_pos",
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.spark_partition_id().cast("long"), 33),
-        )
-    )
-    # Fix the sampled range bounds and the in-partition positions once.
-    ordered = ordered.checkpoint(eager=True)
-    sizes = dict(ordered.groupBy("_part").count().collect())
-    offsets, running = [], 0
-    for p in range(n):
-        offsets.append(running)
-        running += int(sizes.get(p, 0))
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_part") + 1)
-    numbered = ordered.withColumn(id_col, (offset + F.col("_pos") + 1).cast("long"))
-    if groups:
-        firsts = numbered.groupBy(*groups).agg(F.min(id_col).alias("_first"))
-        numbered = numbered.join(firsts, groups, "inner").withColumn(
-            id_col, (F.col(id_col) - F.col("_first") + 1).cast("long")
-        ).drop("_first")
+    counts = cut.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    few = counts.count() <= FEW_PIECES
+    starts = piece_starts(counts, few)
+    ahead = F.col("_start")
+    if partition_by:
+        group = Window.partitionBy(*[F.col("_piece")[f"p{i}"] for i in range(len(partition_by))])
+        starts = starts.withColumn("_first", F.min("_start").over(group))
+        ahead = ahead - F.col("_first")
+    # Start numbers differ between pieces and sort faster than their keys. Many starts
+    # are joined by the key, and rows stay where that join has put them.
+    place = Window.partitionBy("_start", *([] if few else ["_piece"])).orderBy(
+        *[F.col(c).asc_nulls_first() for c in order_by])
+    numbered = cut.join(F.broadcast(starts) if few else starts, "_piece").withColumn(
+        id_col, (ahead + F.row_number().over(place)).cast("long"))
     if key_col:
         numbered = numbered.withColumn(key_col, F.concat(F.lit(prefix), F.col(id_col).cast("string")))
-    return numbered.drop("_part", "_pos")
+    return numbered.drop("_piece", "_start", "_first")

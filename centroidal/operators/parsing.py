@@ -9,14 +9,19 @@ from centroidal.functions.numbers import invalid_reason, parsed_fields
 from centroidal.operators.numbering import with_row_keys
 from centroidal.schema import FILE_ORDER
 
-# Order of landed lines: the file path (bytewise), the line's position, then
-# the delivery time; rows equal in all three are identical copies.
-LINE_ORDER = ["file_path", "line_no", "landed_at"]
+# Order of the lines of one file: position, then delivery time; rows equal in both
+# are identical copies. Files stand in the order of their paths (bytewise).
+LINE_ORDER = ["line_no", "landed_at"]
 
 
-def number_lines(lines: DataFrame, partition_by=None) -> DataFrame:
+# Lines of a file that are numbered in one task.
+LINES_TOGETHER = 1_000_000
+
+
+def number_lines(lines: DataFrame, partition_by=()) -> DataFrame:
     """Give every landed line a dense row_id in file order and its row_key."""
-    return with_row_keys(lines, LINE_ORDER, partition_by=partition_by)
+    pieces = [F.col("file_path"), F.floor(F.col("line_no") / LINES_TOGETHER)]
+    return with_row_keys(lines, LINE_ORDER, pieces=pieces, partition_by=partition_by)
 
 
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:

@@ -20,7 +20,7 @@ from centroidal.operators.assign import assign
 from centroidal.operators.features import cell
 from centroidal.operators.lloyd import Lloyd, RunSpec, fit
 from centroidal.operators.numbering import with_row_keys
-from centroidal.operators.parsing import LINE_ORDER, number_lines
+from centroidal.operators.parsing import number_lines
 from centroidal.operators.seeding import distance_weighted, first_k, first_k_per_group
 from centroidal.plans.common import (
     fit_frame, output_path, point_vectors, table, unpivot, with_line_vector,
@@ -88,7 +88,8 @@ def lineitem_points(spark: SparkSession, data_dir: str) -> DataFrame:
     li = table(spark, data_dir, "lineitem")
     cols = [F.expr(e).cast("double").alias(c) for c, e in LINEITEM_LAYOUT.items()]
     rows = li.select(*LINEITEM_ORDER, *cols).dropna(subset=FILE_ORDER)
-    numbered = with_row_keys(rows, LINEITEM_ORDER + FILE_ORDER)
+    # An order has few lines, so a thousand orders are a small piece.
+    numbered = with_row_keys(rows, LINEITEM_ORDER + FILE_ORDER, pieces=[F.floor(F.col("l_orderkey") / 1000)])
     return numbered.select(
         "row_id", "row_key", F.array(*[F.col(c) for c in VECTOR_ORDER]).alias("features")
     ).filter(all_finite("features", len(VECTOR_ORDER)))
@@ -96,7 +97,7 @@ def lineitem_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_lineitem_ten_columns(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """A many-row fit: order lines in the ten-column layout, k = 4."""
-    return fit_frame(spark, fit(lineitem_points(spark, data_dir), k))
+    return fit_frame(spark, fit(lineitem_points(spark, data_dir), k, width=len(VECTOR_ORDER)))
 
 
 def grouped_frame(spark: SparkSession, results: dict, group_name: str, group_type) -> DataFrame:
@@ -116,17 +117,16 @@ def grouped_frame(spark: SparkSession, results: dict, group_name: str, group_typ
     return spark.createDataFrame(rows, schema)
 
 
-def fit_groups(points: DataFrame, group_col: str, ks: dict, *, order_by="row_key", specs=None,
+def fit_groups(points: DataFrame, group_col: str, k: int, *, order_by: str = "row_key",
                width: int = len(VECTOR_ORDER)) -> dict:
-    """Fit every group of ``points`` (first-k seeds per group); groups with too
-    few points are left out."""
-    seeds = first_k_per_group(points, group_col, ks, order_by)
-    if not seeds:
-        return {}
-    specs = specs or {g: RunSpec(ks[g]) for g in seeds}
-    engine = Lloyd(points, group_col=group_col, width=width)
+    """Fit every group of ``points`` with its first k points as seeds; groups with
+    fewer points are left out. The points are read once."""
+    engine = Lloyd(points, group_col=group_col, width=width, order_by=order_by)
     try:
-        return engine.run(seeds, {g: specs[g] for g in seeds})
+        cached = engine.cached_points()
+        sizes = cached.groupBy("group").count().filter(F.col("count") >= k).collect()
+        seeds = first_k_per_group(cached, "group", {r["group"]: k for r in sizes}, "order") if sizes else {}
+        return engine.run(seeds, {g: RunSpec(k) for g in seeds})
     finally:
         engine.close()
 
@@ -140,9 +140,7 @@ def site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_per_site(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """One k-means model per site, all sites fitted together."""
-    points = site_lines(spark, data_dir)
-    sites = [r[0] for r in points.select("site").distinct().collect()]
-    results = fit_groups(points, "site", {s: k for s in sites})
+    results = fit_groups(site_lines(spark, data_dir), "site", k)
     return grouped_frame(spark, results, "site", T.StringType())
 
 

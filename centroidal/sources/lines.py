@@ -43,8 +43,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_scan_pos"),
     )
     numbered = with_row_keys(
-        raw, ["file_path", "_block", "_scan_pos"], partition_by=["file_path"], id_col="line_no",
-        key_col=None,
+        raw, ["_scan_pos"], pieces=[F.col("_block")], partition_by=["file_path"], id_col="line_no", key_col=None,
     )
     return numbered.select(
         "file_path",

@@ -124,7 +124,7 @@ def test_parsed_values(spark):
 def test_numbering_is_dense_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select(
         (F.col("id") % 97).alias("a"), (F.col("id") % 13).alias("b"), F.col("id"))
-    numbered = with_row_keys(df, ["a", "b", "id"], num_partitions=5)
+    numbered = with_row_keys(df, ["a", "b", "id"])
     rows = numbered.select("row_id", "row_key", "a", "b", "id").collect()
     assert sorted(r.row_id for r in rows) == list(range(1, 5001))
     assert all(r.row_key == f"row{r.row_id}" for r in rows)
@@ -132,6 +132,17 @@ def test_numbering_is_dense_across_partitions(spark):
     assert [r.row_id for r in expected] == list(range(1, 5001))
 
 
+def test_numbering_with_many_pieces_and_nulls(spark, monkeypatch):
+    from centroidal.operators import numbering
+
+    df = spark.createDataFrame([(g, x) for g in (None, "a", "b", "c") for x in (None, 2, 1)] * 2, "g string, x int")
+    few = sorted(tuple(r) for r in with_row_keys(df, ["x"], pieces=[F.col("g")]).select("row_id", "g", "x").collect())
+    monkeypatch.setattr(numbering, "FEW_PIECES", 2)
+    many = sorted(tuple(r) for r in with_row_keys(df, ["x"], pieces=[F.col("g")]).select("row_id", "g", "x").collect())
+    assert few == many == [(i, g, x) for i, (g, x) in enumerate(
+        [(g, x) for g in (None, "a", "b", "c") for x in (None, None, 1, 1, 2, 2)], 1)]
+
+
 def test_numbering_within_groups(spark):
     df = spark.createDataFrame([("s1", 3), ("s2", 1), ("s1", 1), ("s1", 2), ("s2", 5)], "g string, x int")
     got = sorted((r.g, r.x, r.row_id) for r in with_row_keys(df, ["x"], partition_by=["g"]).collect())
