@@ -81,6 +81,12 @@ def invalid_reason(value: Column | str, count: int = len(FILE_ORDER)) -> Column:
     )
 
 
+def number_or_null(text: Column) -> Column:
+    """A trimmed field as a finite double, or null if it is missing or no number."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_FORM) & is_finite(number), number)
+
+
 def normalize_zero(x: Column) -> Column:
     """Map -0.0 to 0.0 so equal numbers compare and print alike."""
     return F.when(x == 0, F.lit(0.0)).otherwise(x)

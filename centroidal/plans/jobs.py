@@ -22,6 +22,7 @@ from centroidal.plans.fits import grouped_frame
 from centroidal.schema import FILE_ORDER, SNAPSHOT_SCHEMA, VECTOR_ORDER
 from centroidal.session import path_status
 from centroidal.sources.centroids import append_snapshot, centroid_frame, write_centroid_table
+from centroidal.sources.lines import numbered_file_lines, read_text_lines
 from centroidal.sources.points import read_point_table as scan_points
 from centroidal.sources.points import write_point_table as store_points
 
@@ -66,31 +67,55 @@ def validate_fit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_requests(table(spark, data_dir, "fit_runs")).drop("site")
 
 
-def cluster_energy_file(spark: SparkSession, data_dir: str, k: int = 4, output: str | None = None,
-                        mode: str = "errorifexists", tol: float = 0.1, max_iter: int = 100) -> DataFrame:
-    """The whole program: landed lines to a stored point table and final centroids.
+def cluster_lines(numbered: DataFrame, k: int, output: str, mode: str = "errorifexists", **fit_args) -> DataFrame:
+    """From numbered lines to stored points and final centroids.
 
-    Lines are numbered in file order, invalid ones quarantined, valid ones
-    stored in the grouped point table; the stored table is read back, fitted
-    with first-k seeding and the nested rule, and the final centroids stored.
-    ``output`` receives ``points/``, ``quarantine/`` and ``centroids/``.
+    Invalid lines go to ``output/quarantine``, valid ones to the grouped point table
+    ``output/points``; the stored points are fitted and the final set is stored in
+    ``output/centroids``. Further arguments go to the fit.
     """
-    base = output_path(spark, output, "cluster-file")
-    lines = table(spark, data_dir, "energy_lines")
-    classified = classify_lines(number_lines(lines)).persist()
+    spark = numbered.sparkSession
+    classified = classify_lines(numbered).persist()
     try:
         store_points(classified.filter(F.col("reason").isNull()).select("row_id", "row_key", *FILE_ORDER),
-                     f"{base}/points", mode)
+                     f"{output}/points", mode)
         classified.filter(F.col("reason").isNotNull()).select(
-            "row_id", "file_path", "line_no", "value", "reason").write.mode(mode).parquet(f"{base}/quarantine")
+            "row_id", "file_path", "line_no", "value", "reason").write.mode(mode).parquet(f"{output}/quarantine")
     finally:
         classified.unpersist()
-    points = valid_points(scan_points(spark, f"{base}/points"))
-    result = fit(points, k, tol=tol, max_iter=max_iter)
-    write_centroid_table(centroid_frame(spark, result.centroids, result.sizes), f"{base}/centroids", mode)
+    points = valid_points(scan_points(spark, f"{output}/points"))
+    result = fit(points, k, **fit_args)
+    write_centroid_table(centroid_frame(spark, result.centroids, result.sizes), f"{output}/centroids", mode)
     return fit_frame(spark, result)
 
 
+def cluster_energy_file(spark: SparkSession, data_dir: str, k: int = 4, output: str | None = None,
+                        mode: str = "errorifexists", tol: float = 0.1, max_iter: int = 100) -> DataFrame:
+    """The whole program: landed lines to a stored point table and final centroids.
+
+    Lines are numbered in file order; see :func:`cluster_lines` for what is stored.
+    """
+    numbered = number_lines(table(spark, data_dir, "energy_lines"))
+    return cluster_lines(numbered, k, output_path(spark, output, "cluster-file"), mode, tol=tol, max_iter=max_iter)
+
+
+def cluster_text_files(spark: SparkSession, data_dir: str, k: int = 4, output: str | None = None,
+                       mode: str = "errorifexists") -> DataFrame:
+    """The whole program on raw text files that landed as one row each.
+
+    All kinds of line end give the same result; see :func:`cluster_lines` for what is
+    stored.
+    """
+    numbered = numbered_file_lines(table(spark, data_dir, "energy_text_files"))
+    return cluster_lines(numbered, k, output_path(spark, output, "cluster-text"), mode)
+
+
+def cluster_landed_folder(spark: SparkSession, path: str, k: int, output: str,
+                          mode: str = "errorifexists", **fit_args) -> DataFrame:
+    """The whole program on a file or folder of tab-separated text files."""
+    return cluster_lines(read_text_lines(spark, path), k, output, mode, **fit_args)
+
+
 def _start_set(snaps: DataFrame, run_id: str) -> list:
     """A run's stored seed set, checked: ids 0..k-1 once each, finite, ten wide."""
     status = iteration_status(snaps.filter(F.col("run_id") == run_id)).filter(
@@ -297,33 +322,6 @@ def _fit_requests(spark, lines, requests: list) -> tuple[dict, dict]:
     return results, failed
 
 
-def cluster_text_files(spark: SparkSession, path: str, k: int, output: str,
-                       mode: str = "errorifexists", **fit_args) -> DataFrame:
-    """The whole program on raw landed text: tab-separated lines in ``path``.
-
-    Lines are numbered in file order (path, then position), invalid lines go
-    to ``output/quarantine``, valid ones to the grouped ``output/points``; the
-    stored points are fitted and the final set stored in ``output/centroids``.
-    Extra keyword arguments (``max_iter``, ``tol``, ``rule``, ``order_by``,
-    ``on_empty``) go to the fit.
-    """
-    from centroidal.sources.lines import read_text_lines
-
-    lines = read_text_lines(spark, path)
-    classified = classify_lines(number_lines(lines)).persist()
-    try:
-        store_points(classified.filter(F.col("reason").isNull()).select("row_id", "row_key", *FILE_ORDER),
-                     f"{output}/points", mode)
-        classified.filter(F.col("reason").isNotNull()).select(
-            "row_id", "file_path", "line_no", "value", "reason").write.mode(mode).parquet(f"{output}/quarantine")
-    finally:
-        classified.unpersist()
-    points = valid_points(scan_points(spark, f"{output}/points"))
-    result = fit(points, k, **fit_args)
-    write_centroid_table(centroid_frame(spark, result.centroids, result.sizes), f"{output}/centroids", mode)
-    return fit_frame(spark, result)
-
-
 def main(argv=None) -> int:
     """Command line: ``python -m centroidal.plans.jobs INPUT K OUTPUT [--replace]``."""
     import argparse
@@ -340,9 +338,9 @@ def main(argv=None) -> int:
     parser.add_argument("--rule", choices=["nested", "l2"], default="nested")
     args = parser.parse_args(argv)
     spark = build_session()
-    result = cluster_text_files(spark, args.input, args.k, args.output,
-                                mode="overwrite" if args.replace else "errorifexists",
-                                max_iter=args.max_iter, tol=args.tol, rule=args.rule)
+    result = cluster_landed_folder(spark, args.input, args.k, args.output,
+                                   mode="overwrite" if args.replace else "errorifexists",
+                                   max_iter=args.max_iter, tol=args.tol, rule=args.rule)
     result.show(truncate=False)
     return 0
 

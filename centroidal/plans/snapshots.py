@@ -127,7 +127,8 @@ def centroid_separation(spark: SparkSession, data_dir: str, run_id: str | None =
     )
 
 
-def _second_run(snaps: DataFrame, first: str) -> str:
+def second_run(snaps: DataFrame, first: str) -> str:
+    """The run other than ``first`` whose complete set was stored last, or ``first``."""
     row = (
         latest_complete(snaps).filter(F.col("iteration").isNotNull() & (F.col("run_id") != first))
         .orderBy(F.col("stored_at").desc(), F.col("run_id")).select("run_id").first()
@@ -140,7 +141,7 @@ def compare_runs_centroids(spark: SparkSession, data_dir: str, run_a: str | None
     """For each final centroid of run A, the nearest final centroid of run B."""
     snaps = snapshots(spark, data_dir)
     a = resolve_run(snaps, run_a)
-    b = run_b if run_b is not None else _second_run(snaps, a)
+    b = run_b if run_b is not None else second_run(snaps, a)
     set_b = load_set(snaps, b)
     rows_a = load_set_frame(snaps, a).select("cluster_id", F.col("centroid").alias("features"))
     matched = assign(rows_a.withColumnRenamed("cluster_id", "_id"), set_b)

@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from centroidal.plans.jobs import cluster_text_files
+from centroidal.plans.jobs import cluster_landed_folder
 from centroidal.sources.centroids import read_centroid_table
 from centroidal.sources.lines import read_text_lines
-from centroidal.operators.parsing import number_lines, parse_records
+from centroidal.operators.parsing import parse_records
 from centroidal.operators.features import valid_points
 from centroidal.operators.lloyd import fit
 from centroidal.sources.points import read_point_table, write_point_table
@@ -42,7 +42,7 @@ def twelve(spark, tmp_out):
     folder = os.path.join(tmp_out, "landing")
     write_file(folder, ROWS)
     points_dir = os.path.join(tmp_out, "points")
-    write_point_table(parse_records(number_lines(read_text_lines(spark, folder))), points_dir)
+    write_point_table(parse_records(read_text_lines(spark, folder)), points_dir)
     return valid_points(read_point_table(spark, points_dir))
 
 
@@ -53,7 +53,7 @@ def test_text_scan_keeps_positions(spark, tmp_out):
     lines = read_text_lines(spark, folder).orderBy("file_path", "line_no").collect()
     assert [r.line_no for r in lines] == [1, 2, 3, 4, 5, 6] * 2
     assert lines[0].value.replace("\t", " ") == ROWS[6]
-    numbered = number_lines(read_text_lines(spark, folder)).orderBy("row_id").collect()
+    numbered = read_text_lines(spark, folder).orderBy("row_id").collect()
     assert [r.row_id for r in numbered] == list(range(1, 13))
     assert numbered[0].value.replace("\t", " ") == ROWS[6]
 
@@ -91,13 +91,13 @@ def test_whole_program_stores_tables(spark, tmp_out):
     # records (so the records keep numbers 1..12); both must be quarantined.
     write_file(folder, ROWS + ["X1 X2 X3 X4 X5 X6 X7 X8 Y1 Y2", "1 2 3"])
     out = os.path.join(tmp_out, "run")
-    rows = cluster_text_files(spark, folder, 3, out).orderBy("cluster_id").collect()
+    rows = cluster_landed_folder(spark, folder, 3, out).orderBy("cluster_id").collect()
     assert [r.n for r in rows] == [4, 4, 4]
     stored = read_centroid_table(spark, f"{out}/centroids").orderBy("cluster_id").collect()
     assert [r.centroid for r in stored] == [r.centroid for r in rows]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == ["bad_number", "too_few_fields"]
     with pytest.raises(Exception):
-        cluster_text_files(spark, folder, 3, out)
-    again = cluster_text_files(spark, folder, 3, out, mode="overwrite")
+        cluster_landed_folder(spark, folder, 3, out)
+    again = cluster_landed_folder(spark, folder, 3, out, mode="overwrite")
     assert again.count() == 3
