@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centroidal.functions.numbers import invalid_reason, parsed_fields
+from centroidal.functions.numbers import invalid_reason
 from centroidal.operators.assign import assign
 from centroidal.operators.snapshots import load_set, load_set_frame, resolve_iteration
 from centroidal.plans.common import output_path, resolve_run, snapshots, with_line_vector
-from centroidal.schema import FILE_ORDER, VECTOR_ORDER
+from centroidal.schema import VECTOR_ORDER
 from centroidal.session import path_status
+from centroidal.sources.curated import merge_lines, read_curated
 from centroidal.sources.lines import file_date
 from centroidal.streaming.source import checkpoint_for, drain, table_stream
 
@@ -211,23 +212,17 @@ def ingest_landed_files(spark: SparkSession, data_dir: str, output: str | None =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Incremental ingest into a curated design table keyed by (file_path, line_no).
 
-    Landed rows are appended exactly once to ``output/landed`` (progress in
-    the checkpoint, so a restart loads nothing twice); invalid rows also go
-    to ``output/quarantine``. The returned curated table keeps, per file,
-    only its latest delivery (a later delivery replaces the whole
-    file, keys it lacks disappear), exact repeats once, valid lines parsed.
+    Each batch rewrites only the files that it brings; a later delivery replaces its
+    whole file, and invalid lines go to the table's quarantine (see
+    :mod:`centroidal.sources.curated`). Progress lies in ``checkpoint``, so a restart
+    loads nothing twice. Returns the curated table in ``output``.
     """
     base = output_path(spark, output, "ingest")
-    ck = checkpoint_for(spark, checkpoint, "ingest")
     lines = table_stream(spark, data_dir, source, max_files_per_trigger)
-    bad = lines.withColumn("reason", invalid_reason("value")).filter(F.col("reason").isNotNull())
-    q1 = _append(lines, f"{base}/landed", f"{ck}/landed")
-    q2 = _append(bad, f"{base}/quarantine", f"{ck}/quarantine")
-    drain(q1)
-    drain(q2)
-    landed = spark.read.parquet(f"{base}/landed")
-    latest = landed.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
-    current = landed.join(latest, ["file_path", "landed_at"], "left_semi").dropDuplicates()
-    parsed = dict(zip(FILE_ORDER, parsed_fields("value")))
-    return current.filter(invalid_reason("value").isNull()).select(
-        "file_path", "line_no", "site", "landed_at", *[parsed[c].alias(c) for c in FILE_ORDER])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_lines(batch, base)
+
+    drain(lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_for(spark, checkpoint, "ingest"))
+          .trigger(availableNow=True).start())
+    return read_curated(spark, base)
