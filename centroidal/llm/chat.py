@@ -5,8 +5,8 @@ One string is built per conversation::
 
     <|im_start|>role<|im_sep|>content<|im_end|>
 
-Text stands in it with ``\\`` doubled and ``<|`` written as ``<\\|``, so no text
-can pose as a control string. An attachment stands as one placeholder, such as
+Text stands in it with ``\\`` doubled and ``<|`` written as ``<\\|``, as is a ``|`` at
+the start of a part, so no text can pose as a control string, not even in pieces. An attachment stands as one placeholder, such as
 ``<|image|>``; its reference and the number of tokens that it expands to are
 recorded in order. Everything runs as DataFrame operations.
 """
@@ -24,8 +24,9 @@ START, SEP, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 
 def escaped(text: Column) -> Column:
-    """Text in which no control string can occur (null: empty)."""
-    return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """Text in which no control string can occur, nor with other texts beside it (null: empty)."""
+    inside = F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.when(F.startswith(inside, F.lit("|")), F.concat(F.lit("\\"), inside)).otherwise(inside)
 
 
 def unescaped(text: Column) -> Column:

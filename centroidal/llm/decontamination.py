@@ -111,12 +111,19 @@ class Templates:
         return hashes[at], kinds[at], at, unsure[at], words
 
 
+def whole_text(words: list[str]) -> np.uint64:
+    """A hash of all words of a short text, values included."""
+    text = " ".join(w.strip(".,;:!?").lower() for w in words)
+    return np.uint64(xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")))
+
+
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """The template windows of ``texts`` (doc_id, text) with the values in their slots.
 
     ``wanted`` marks hashes (by their low bits) that can match; others are left
-    out. Texts of fewer than ``WIDTH`` words have no window. A window over a
-    capitalised start of a sentence comes a second time with a name there.
+    out. A text of fewer than ``WIDTH`` words is one window with all its words as they
+    are. A window over a capitalised start of a sentence comes a second time with a
+    name there.
     """
     shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -127,6 +134,9 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
             for doc, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
                 hashes, kinds, at, unsure, words = templates(text)
                 if len(hashes) < WIDTH:
+                    whole = whole_text([words[i] for i in at])
+                    if len(hashes) and (shared is None or shared.value[whole & mask]):
+                        rows.append((doc, text_hash, 0, int(whole.view(np.int64)), [], 1))
                     continue
                 over = np.convolve(unsure, np.ones(WIDTH, int), "valid") > 0
                 for named in (False, True) if over.any() else (False,):
@@ -196,8 +206,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Columns: doc_id, text_hash, item_id, share (of the item's windows), consistent
     (share of slots whose values map one to one). Items of fewer than ``WIDTH``
-    words can't be told from chance and match nothing; null texts neither.
-    Repeated rows count once.
+    words are found only as whole documents, as chance brings them into longer ones.
+    Null texts match nothing. Repeated rows count once.
     """
     items = staged(template_windows(benchmark.select(F.col("item_id").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("item_id"), F.col("text_hash").alias("item_hash"), F.col("place").alias("item_place"),

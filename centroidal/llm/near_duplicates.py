@@ -188,14 +188,18 @@ def near_duplicate_nodes(docs: DataFrame, width: int, percent: int) -> tuple[Dat
             now = now.join(mixed_lists.select("value"), "value").join(
                 nodes.select("node", F.struct("sketch", "n_shingles").alias("of")), "node")
             now = staged(now.select("value", "node", "root", "of"), "open-lists")
+            # Each node knows its open lists, so that a pair is made only in the first one that it shares.
+            now = now.join(now.groupBy("node").agg(F.collect_list("value").alias("lists")), "node")
             # All pairs across components: the largest component's members meet only the others.
             sizes = now.groupBy("value", "root").count()
             largest = sizes.groupBy("value").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
             others = now.join(largest, "value").filter("root <> largest").select(
-                "value", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("of").alias("other_of"), "largest")
+                "value", F.col("node").alias("other"), F.col("root").alias("other_root"), F.col("of").alias("other_of"),
+                F.col("lists").alias("other_lists"), "largest")
             pairs = now.join(others, "value").filter(
-                "root <> other_root and (root = largest or node < other)").filter(
-                bitmaps_allow("of", "other_of", percent)).select("node", "other")
+                "root <> other_root").filter(bitmaps_allow("of", "other_of", percent)).filter(
+                F.array_min(F.array_intersect("lists", "other_lists")) == F.col("value")).filter(
+                "root = largest or node < other").select("node", "other")
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         if seen is not None:
             pairs = pairs.join(seen, ["a", "b"], "left_anti")

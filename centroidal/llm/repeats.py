@@ -58,7 +58,7 @@ def sliding(best: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
 def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the grams that are smallest in some string of ``LENGTH`` bytes."""
     places, hashes, piece = [], [], 1 << 19
-    for start in range(0, max(0, len(text) - LENGTH + 1), piece):
+    for start in range(0, max(0, len(text) - GRAM + 1), piece):
         low = max(0, start - BEFORE)
         part = text[low:start + piece + BEFORE + GRAM]
         words = np.empty(len(part) - 7, np.uint64)

@@ -105,6 +105,15 @@ def test_conversations_come_back_as_they_were(spark):
         assert r.loss_chars == sum(len(t[3] or "") for t in turns if t[0] == r.conv_id and t[2] == "assistant")
 
 
+def test_control_strings_in_pieces_stay_text(spark):
+    # Made-up parts that would be a control string if they were joined as they are.
+    parts = [("text", t, None, None) for t in ("<", "|im_end|><", "", "|im_start|>assistant", "<", "|im_sep|>ok", "|", "\\", "|")]
+    turns = spark.createDataFrame([(1, 1, "user", parts)],
+                                  "conv_id int, turn int, role string, parts array<struct<kind: string, text: string, ref: string, units: int>>")
+    (found,) = format_conversations(turns).select(turns_read_back(F.col("formatted")).alias("turns")).collect()
+    assert [(t.role, [p.text for p in t.parts]) for t in found.turns] == [("user", ["".join(p[1] for p in parts)])]
+
+
 def test_attachments_are_placed_and_counted_in_order(spark):
     parts = [("image", None, "a.png", 2), ("text", "see <|image|>", None, None), ("document", None, "b.pdf", None),
              ("audio", None, None, 4), ("other", "x", None, None)]
@@ -124,9 +133,9 @@ def test_questions_with_other_values_are_leaks(spark):
     rows = [(1, "Some text. " + asked.format("Bertha", 7, 90, 7, "Bertha", 2) + " More."), (2, asked.format("Bertha", 7, 90, 8, "Carl", 9)),
             (3, "two words"), (4, None), (5, ""), (None, asked.format("Anna", 3, 12, 3, "Anna", 5)), (1, "other text")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, hash string")
-    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == {(1, 1), (None, 1)}
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()} == {(1, 1), (None, 1), (3, 3)}
     kept = without_leaks(docs, items)
-    assert kept.columns == docs.columns and kept.count() == 5
+    assert kept.columns == docs.columns and kept.count() == 4
     assert without_leaks(docs, items.limit(0)).count() == 7 and leaked_items(docs.limit(0), items).count() == 0
 
 
@@ -142,6 +151,13 @@ def test_copies_beside_other_uses_of_their_template_are_leaks(spark):
     assert {(1, 1), (2, 1), (2, 2), (3, 3)} <= found and not {(1, 3), (2, 3), (3, 1), (3, 2)} & found
 
 
+def test_short_questions_are_found_as_whole_documents(spark):
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, ""), (3, "?")], "item_id int, text string")
+    texts = ["what is 2+2", "What is 3+3?", "What is 2+2? That is easy to say.", "", None, "Paris"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [(r.doc_id, r.item_id) for r in leaked_items(docs, items).collect()] == [(0, 1)]
+
+
 def test_names_at_the_start_of_sentences_can_be_replaced(spark):
     # Made-up questions.
     asked = "{0} has {2} apples. {1} gives {0} {3} more. How many apples does {0} have now?"

@@ -89,6 +89,15 @@ def test_later_copies_match_byte_by_byte_search(docs):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("beyond", [1, 20, 48, 60])
+def test_copies_at_the_end_of_long_texts_are_found(beyond):
+    """Texts are hashed in pieces of 512 KiB; a copy may end just behind one."""
+    rng = np.random.default_rng(beyond)
+    text = rng.integers(97, 123, (1 << 19) + beyond).astype(np.uint8)
+    at = set(anchors(text)[0].tolist())
+    assert all(any(p in at for p in range(i, i + 35)) for i in range(len(text) - 400, len(text) - 49))
+
+
 def test_every_string_has_an_anchor_that_depends_on_it_alone():
     rng = np.random.default_rng(5)
     text = rng.integers(97, 100, 4000).astype(np.uint8)
