@@ -1,22 +1,24 @@
 """Nearest-centroid assignment against a set held on the driver (k rows).
 
 The centroids become literals of one projection, so points are never
-shuffled and the distance arithmetic stays in generated code. Very large
-sets (k x width above ``UNROLL_LIMIT``) use array functions instead.
+shuffled and the distance arithmetic stays in generated code. Sets that are too
+large for that are searched through an index, which skips most distances.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from centroidal.functions.vectors import (
-    array_sq_dist, element_columns, nearest, second_nearest, sq_dist,
-)
+from centroidal.functions.vectors import element_columns, nearest, second_nearest, sq_dist
+from centroidal.operators.index import CentroidIndex
 
-UNROLL_LIMIT = 20000
+# Coordinates of a centroid set that generated code can hold.
+UNROLL_LIMIT = 200
 
 
 def _check(centroids: Sequence[Sequence[float]]) -> int:
@@ -40,11 +42,16 @@ def nearest_columns(features: str, centroids) -> tuple[F.Column, F.Column]:
     width = _check(centroids)
     if len(centroids) * width <= UNROLL_LIMIT:
         return nearest(distance_columns(features, centroids))
-    lit_set = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centroids])
-    best = F.array_min(
-        F.transform(lit_set, lambda c, j: F.struct(array_sq_dist(features, c).alias("d"), j.alias("id")))
-    )
-    return best["id"].cast("int"), best["d"]
+
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        index = CentroidIndex(centroids)
+        for batch in batches:
+            xs = np.array(batch.to_list(), np.float64).reshape(len(batch), width).T
+            cluster, distance = index.nearest(np.ascontiguousarray(xs))
+            yield pd.DataFrame({"cluster_id": cluster, "sq_dist": distance})
+
+    best = F.pandas_udf(search, "cluster_id int, sq_dist double")(features)
+    return best["cluster_id"], best["sq_dist"]
 
 
 def assign(points: DataFrame, centroids, features: str = "features") -> DataFrame:

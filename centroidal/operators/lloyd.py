@@ -17,8 +17,8 @@ member ids) are unchanged since the previous assignment therefore keeps its
 centroid exactly.
 
 Small sets are compared in generated code. Wide ones, and several runs over the
-same points, are compared column by column on whole batches (``_batch_pass``).
-Both sum a distance in vector order, so they find the same clusters.
+same points, are compared on whole batches (``_batch_pass``) through an index that skips
+distances. Both sum a distance in vector order, so they find the same clusters.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from centroidal.functions.numbers import is_finite
+from centroidal.operators.index import CentroidIndex
 from centroidal.operators.shift import l2_shift, nested_shift, squared_move
 
 STOP_RULES = ("nested", "l2", "unchanged")
@@ -147,30 +148,18 @@ def id_hashes(ids: np.ndarray, seed: int) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))).view(np.int64)
 
 
-def nearest_in_batch(xs: Sequence[np.ndarray], centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Nearest centroid and squared distance of each point, given column by column."""
-    best, cluster = np.full(len(xs[0]), np.inf), np.zeros(len(xs[0]), np.int64)
-    for j, centroid in enumerate(centroids):
-        total = (xs[0] - centroid[0]) ** 2
-        for x, c in zip(xs[1:], centroid[1:]):
-            total += (x - c) ** 2
-        nearer = total < best
-        best[nearer], cluster[nearer] = total[nearer], j
-    return cluster, best
-
-
 class BatchSums:
     """Per cluster of one run: members, squared distances, id hashes and coordinate sums."""
 
     def __init__(self, centroids: Sequence[Sequence[float]]):
-        self.centroids = np.asarray(centroids, np.float64)
-        k, width = self.centroids.shape
+        self.index = CentroidIndex(centroids)
+        k, width = self.index.centroids.shape
         self.n, self.sse, self.sums = np.zeros(k, np.int64), np.zeros(k), np.zeros((k, width))
         self.hashes = np.zeros((2, k), np.int64)
 
     def add(self, ids: np.ndarray, xs: Sequence[np.ndarray]) -> None:
         k = len(self.n)
-        cluster, distance = nearest_in_batch(xs, self.centroids)
+        cluster, distance = self.index.nearest(xs)
         self.n += np.bincount(cluster, minlength=k)
         self.sse += np.bincount(cluster, distance, k)
         for i, x in enumerate(xs):

@@ -8,16 +8,24 @@
   the smallest exponential key ``-ln(u) / w`` (weighted sampling of one item),
   with ``u`` a hash of the point id, the random seed and the draw number, so
   the same seed on the same data gives the same seeds.
+* Oversampled seeding: a few passes each draw several points at once by the same
+  weights. Every point then counts for its nearest candidate, and k of the candidates
+  are drawn by weighted distance on the driver. The number of passes is fixed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centroidal.operators.assign import nearest_columns
+from centroidal.operators.index import squared_distances
+
+# Passes of oversampled seeding that draw candidates, and candidates per seed and pass.
+DRAWS, PER_SEED = 3, 2
 
 
 def first_k(points: DataFrame, k: int, order_by: str = "row_key",
@@ -65,32 +73,57 @@ def _unit_uniform(id_col: str, seed: int, draw: int) -> F.Column:
     return frac
 
 
+def _drawn(points: DataFrame, known: Sequence[Sequence[float]], count: int, seed: int, draw: int,
+           id_col: str, features: str) -> list[list[float]]:
+    """``count`` points drawn with weights of their squared distance to the ``known`` ones."""
+    if known:
+        _, weight = nearest_columns(features, known)
+    else:
+        weight = F.lit(1.0)
+    key = -F.log(_unit_uniform(id_col, seed, draw)) / F.col("_w")
+    rows = points.select(id_col, features, weight.alias("_w")).filter(F.col("_w") > 0).select(
+        id_col, features, key.alias("_key")).orderBy("_key", id_col).limit(count).collect()
+    return [[float(v) for v in r[features]] for r in rows]
+
+
 def distance_weighted(points: DataFrame, k: int, seed: int, id_col: str = "row_id",
                       features: str = "features") -> list[list[float]]:
     """k seeds by squared-distance weighting (k passes over the points)."""
     if k is None or k < 1:
         raise ValueError("k must be at least 1")
-    first = (
-        points.select(id_col, features, _unit_uniform(id_col, seed, 0).alias("_u"))
-        .orderBy("_u", id_col)
-        .limit(1)
-        .collect()
-    )
-    if not first:
+    seeds = _drawn(points, [], 1, seed, 0, id_col, features)
+    if not seeds:
         raise ValueError("no points")
-    seeds = [[float(v) for v in first[0][features]]]
     for draw in range(1, k):
-        _, d = nearest_columns(features, seeds)
-        key = -F.log(_unit_uniform(id_col, seed, draw)) / d
-        pick = (
-            points.select(id_col, features, d.alias("_w"))
-            .filter(F.col("_w") > 0)
-            .select(id_col, features, key.alias("_key"))
-            .orderBy("_key", id_col)
-            .limit(1)
-            .collect()
-        )
+        pick = _drawn(points, seeds, 1, seed, draw, id_col, features)
         if not pick:
             raise ValueError(f"only {len(seeds)} distinct points; cannot draw k={k} seeds")
-        seeds.append([float(v) for v in pick[0][features]])
+        seeds += pick
     return seeds
+
+
+def oversampled(points: DataFrame, k: int, seed: int, id_col: str = "row_id",
+                features: str = "features") -> list[list[float]]:
+    """k seeds in ``DRAWS`` + 2 passes over the points, whatever k is.
+
+    At most ``1 + DRAWS * PER_SEED * k`` candidates reach the driver.
+    """
+    if k is None or k < 1:
+        raise ValueError("k must be at least 1")
+    found = _drawn(points, [], 1, seed, 0, id_col, features)
+    for draw in range(1, DRAWS + 1):
+        found += _drawn(points, found, PER_SEED * k, seed, draw, id_col, features)
+    candidates = np.unique(np.array(found), axis=0) if found else np.zeros((0, 1))
+    if len(candidates) < k:
+        raise ValueError(f"only {len(candidates)} distinct points; cannot draw k={k} seeds")
+    near, _ = nearest_columns(features, candidates.tolist())
+    counts = dict(points.groupBy(near).count().collect())
+    weights = np.array([counts.get(i, 0) for i in range(len(candidates))], np.float64)
+    rng = np.random.default_rng(seed)
+    chosen = [rng.choice(len(candidates), p=weights / weights.sum())]
+    distance = np.full(len(candidates), np.inf)
+    while len(chosen) < k:
+        distance = np.minimum(distance, squared_distances(candidates.T, candidates[chosen[-1:]])[:, 0])
+        share = weights * distance
+        chosen.append(rng.choice(len(candidates), p=share / share.sum()))
+    return candidates[chosen].tolist()

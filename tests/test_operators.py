@@ -213,3 +213,16 @@ def test_shared_runs_match_separate_fits(spark):
         assert together[k].iterations == alone.iterations
         assert together[k].sizes == alone.sizes
         assert np.allclose(together[k].centroids, alone.centroids, atol=1e-9)
+
+
+def test_oversampled_seeds_cover_all_groups(spark):
+    from centroidal.operators.seeding import oversampled
+
+    points = spark.range(4000).select(
+        F.col("id").alias("row_id"),
+        F.array((F.col("id") % 20 * 100 + F.col("id") / 4000), F.lit(1.0)).alias("features"))
+    seeds = oversampled(points, 20, seed=4)
+    assert seeds == oversampled(points.repartition(5), 20, seed=4)
+    assert sorted(int(s[0] // 100) for s in seeds) == list(range(20))
+    with pytest.raises(ValueError):
+        oversampled(points.limit(3), 4, seed=1)
