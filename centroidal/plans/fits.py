@@ -154,23 +154,23 @@ def fit_area_family_only(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
     return fit_frame(spark, fit(pts, k))
 
 
+def standardized(points: DataFrame, width: int) -> tuple[DataFrame, list[float], list[float]]:
+    """Points with zero mean and unit population spread in each coordinate (0 where a
+    coordinate has a single value), with the means and spreads that they had."""
+    x = [F.col("features")[i] for i in range(width)]
+    stats = points.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(x)],
+                       *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(x)]).first()
+    if stats["m0"] is None:
+        raise ValueError("no points")
+    means, spreads = ([float(stats[f"{name}{i}"]) for i in range(width)] for name in "ms")
+    scaled = [(c - F.lit(m)) / F.lit(s) if s > 0 else F.lit(0.0) for c, m, s in zip(x, means, spreads)]
+    return points.withColumn("features", F.array(*scaled)), means, spreads
+
+
 def standardized_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Fit after scaling each coordinate to zero mean and unit population spread."""
-    pts = point_vectors(spark, data_dir)
     w = len(VECTOR_ORDER)
-    stats = pts.agg(
-        *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(w)],
-        *[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(w)],
-    ).first()
-    means = [float(stats[f"m{i}"]) for i in range(w)]
-    sds = [float(stats[f"s{i}"]) for i in range(w)]
-    scaled = pts.select(
-        "row_id", "row_key",
-        F.array(*[
-            (F.col("features")[i] - F.lit(means[i])) / F.lit(sds[i]) if sds[i] > 0 else F.lit(0.0)
-            for i in range(w)
-        ]).alias("features"),
-    )
+    scaled, means, sds = standardized(point_vectors(spark, data_dir), w)
     result = fit(scaled, k)
     rows = [
         (j, int(result.sizes[j]), [float(v) for v in c], result.iterations, result.converged,
