@@ -2,17 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.functions.numbers import is_finite
-from centroidal.functions.vectors import nearest
 from centroidal.operators.features import cell
 from centroidal.schema import FILE_ORDER, VECTOR_ORDER
 
 
+# Distances that are held at once.
+_TOGETHER = 1 << 20
+
+
+def nearest_over_present(centroids: Sequence[Sequence[float]]) -> Callable[[pd.Series], pd.Series]:
+    """A function from vectors, NaN where a cell is missing, to their nearest centroids."""
+    sets = np.asarray(centroids, np.float64)
+
+    def search(vectors: pd.Series) -> pd.Series:
+        xs = np.array(vectors.to_list(), np.float64).reshape(len(vectors), sets.shape[1])
+        out, step = np.zeros(len(xs), np.int32), max(1, _TOGETHER // len(sets))
+        for start in range(0, len(xs), step):
+            total = np.zeros((len(xs[start:start + step]), len(sets)))
+            for x, c in zip(xs[start:start + step].T, sets.T):
+                gap = np.where(np.isnan(x)[:, None], 0.0, x[:, None] - c)
+                total += gap * gap
+            out[start:start + step] = total.argmin(axis=1)
+        return pd.Series(out)
+    return search
+
+
 def repair_points(points: DataFrame, centroids: Sequence[Sequence[float]]) -> DataFrame:
     """Grouped points with every missing cell taken from the nearest centroid.
 
@@ -24,17 +46,10 @@ def repair_points(points: DataFrame, centroids: Sequence[Sequence[float]]) -> Da
     """
     here = {c: F.when(is_finite(cell(c)), cell(c)) for c in FILE_ORDER}
     rows = points.select("row_id", "row_key", *[x.alias(c) for c, x in here.items()])
-    distances = []
-    for centroid in centroids:
-        total = F.lit(0.0)
-        for c, value in zip(VECTOR_ORDER, centroid):
-            gap = F.col(c) - F.lit(float(value))
-            total = total + F.coalesce(gap * gap, F.lit(0.0))
-        distances.append(total)
-    names = [f"_d{j}" for j in range(len(centroids))]
     some = F.coalesce(*[F.col(c) for c in FILE_ORDER]).isNotNull()
-    near = rows.select("*", *[d.alias(n) for d, n in zip(distances, names)]).withColumn(
-        "cluster_id", F.when(some, nearest([F.col(n) for n in names])[0]))
+    cells = F.array(*[F.coalesce(F.col(c), F.lit(float("nan"))) for c in VECTOR_ORDER])
+    cluster = F.pandas_udf(nearest_over_present(centroids), "int")(cells)
+    near = rows.withColumn("_near", cluster).withColumn("cluster_id", F.when(some, F.col("_near")))
     values = {c: F.array(*[F.lit(float(v[i])) for v in centroids]) for i, c in enumerate(VECTOR_ORDER)}
     missing = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in FILE_ORDER])
     return near.select(

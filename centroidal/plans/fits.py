@@ -314,7 +314,7 @@ def random_restart_best_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT
                             restarts: int = 5, seed: int = 7) -> DataFrame:
     """Several distance-weighted random starts fitted together over one cached
     copy of the points; keep the fit with the lowest SSE."""
-    pts = point_vectors(spark, data_dir)
+    pts = point_vectors(spark, data_dir).persist()
     seeds = {r: oversampled(pts, k, seed + r) for r in range(restarts)}
     engine = Lloyd(pts, width=len(VECTOR_ORDER), shared=True)
     try:
@@ -322,6 +322,7 @@ def random_restart_best_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT
         scores = engine.evaluate({r: res.centroids for r, res in results.items()})
     finally:
         engine.close()
+        pts.unpersist()
     best = min(results, key=lambda r: (scores[r][1], r))
     res = results[best]
     rows = [(j, int(res.sizes[j]), [float(v) for v in c], res.iterations, res.converged,
