@@ -12,13 +12,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centroidal.llm.scores import (
     NONE, Best, finite, integers, matrix, met, packed, products, queries_in, ranked, slices_for,
 )
-from centroidal.llm.tables import read_table, staged
+from centroidal.llm.tables import staged
 
 #: Reference directions: the vectors with the smallest hashes of their ids.
 REFERENCES = 8
@@ -149,14 +149,3 @@ def mined_negatives(vectors: DataFrame, anchors: Column, *, positives: int = 5,
         F.col("vec_id").alias("negative_id"), F.col("score").alias("negative_score"),
     ).join(pairs, ["query", "nr"]).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
-
-
-def moved_labels(vectors: DataFrame, every: int = 7, labels: int = 10) -> DataFrame:
-    """``vectors`` with the next label for each id that ``every`` divides."""
-    return vectors.withColumn("label", F.when(
-        F.col("vec_id") % every == 0, (F.col("label") + 1) % labels).otherwise(F.col("label")))
-
-
-def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten hard negatives for each of five positives of every hundredth embedding."""
-    return mined_negatives(moved_labels(read_table(spark, data_dir, "embeddings")), F.col("vec_id") % 100 == 0)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from centroidal.llm.clusters import clustered
-from centroidal.llm.negatives import mined_negatives, moved_labels
+from centroidal.llm.negatives import mined_negatives
 from centroidal.llm.search import best_matches
 
 SCHEMA = "label int, extra string, vec_id long, embedding array<float>"
@@ -83,7 +83,7 @@ def test_fewer_rows_than_matches(spark):
 
 
 def wanted_negatives(rows, positives, negatives):
-    codes = [(i, (label + 1) % 10 if i % 7 == 0 else label, v) for i, label, v in codes_of(rows, 256) if label is not None]
+    codes = [r for r in codes_of(rows, 256) if r[1] is not None]
     out = set()
     for a, label, v in codes:
         if a % 50:
@@ -97,7 +97,7 @@ def wanted_negatives(rows, positives, negatives):
 
 def test_negatives_equal_all_pairs(some, small_shards):
     rows, table = some
-    found = mined_negatives(moved_labels(table), F.col("vec_id") % 50 == 0, positives=4, negatives=6).collect()
+    found = mined_negatives(table, F.col("vec_id") % 50 == 0, positives=4, negatives=6).collect()
     assert {tuple(r) for r in found} == wanted_negatives(rows, 4, 6)
     assert len(found) == len(set(found))
 
