@@ -12,7 +12,7 @@ from centroidal.llm.chat import conversation_digests, format_conversations, text
 from centroidal.llm.decontamination import leaked_items, without_leaks
 from centroidal.llm.language import Segmentations, identify_languages, with_language
 from centroidal.llm.mixing import mix, mixed_documents, source_targets, with_copies
-from centroidal.llm.quality import CLASSES, judged_by_perplexity, kneser_ney
+from centroidal.llm.quality import CLASSES, judged_by_perplexity, kneser_ney, likely_among
 from centroidal.llm.sharding import balanced_shards, move_quotas, sharded_rows
 
 
@@ -219,3 +219,11 @@ def test_junk_is_told_from_trusted_text(spark, small_dir):
     assert shares[1] >= 0.97 and shares[0] <= 0.4
     odd = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "text", "xx")], "doc_id long, text string, lang string")
     assert {r.doc_id: r.kept for r in judged_by_perplexity(odd, labels.limit(0)).collect()} == {1: False, 2: False, 3: True}
+
+
+def test_filter_of_trusted_documents_loses_none(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id")).unionByName(spark.createDataFrame([(None,)], "doc_id long"))
+    ids = docs.filter("doc_id % 3 = 0").select(F.col("doc_id").cast("int").alias("doc_id"))
+    found = {r.doc_id for r in likely_among(docs, ids).collect()}
+    assert found >= set(range(0, 5000, 3)) and len(found) < 1750
+    assert likely_among(docs, ids.limit(0)).count() == 0
