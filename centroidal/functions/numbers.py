@@ -28,6 +28,8 @@ def line_form(count: int) -> str:
     return r"^" + field + (r"\t" + field) * (count - 1) + r"(\t[\s\S]*)?\z"
 
 
+MAYBE_HUGE = r"[eE]|[0-9]{300}"
+
 BLANK_FORM = r"^[ \t]*\z"
 
 # Reasons a line cannot become a record, in the order they are tested.
@@ -77,7 +79,8 @@ def invalid_reason(value: Column | str, count: int = len(FILE_ORDER)) -> Column:
         F.when(v.rlike(BLANK_FORM), F.lit("blank"))
         .when(F.size(fields(v)) < count, F.lit("too_few_fields"))
         .when(~v.rlike(line_form(count)), F.lit("bad_number"))
-        .when(~all_finite, F.lit("not_finite"))
+        # Only an exponent or very many digits can make a number overflow.
+        .when(v.rlike(MAYBE_HUGE) & ~all_finite, F.lit("not_finite"))
     )
 
 

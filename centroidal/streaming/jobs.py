@@ -51,6 +51,18 @@ def _latest(spark: SparkSession, path: str, columns) -> DataFrame:
     return stored.filter(F.col("_batch") == last).select(*columns).dropDuplicates()
 
 
+def far_designs(designs: DataFrame, centroids: list, threshold: float) -> DataFrame:
+    """``designs`` farther than ``threshold`` (squared) from all centroids, with the nearest one.
+
+    Spark would move a plain filter before the assignment and put the parsing of the line
+    in place of each use of a coordinate. It moves nothing past the two generators.
+    """
+    kept = [c for c in designs.columns if c != "features"]
+    parsed = designs.select(*kept, F.explode(F.array("features")).alias("features"))
+    far = F.when(F.col("sq_dist") > F.lit(float(threshold)), F.array(F.struct("cluster_id", "sq_dist")))
+    return assign(parsed, centroids).select(*kept, F.explode(far).alias("_far")).select(*kept, "_far.*")
+
+
 def _fixed_set(spark: SparkSession, data_dir: str, run_id: str | None) -> list:
     snaps = snapshots(spark, data_dir)
     return load_set(snaps, resolve_run(snaps, run_id))
@@ -87,7 +99,7 @@ def stream_distance_alerts(spark: SparkSession, data_dir: str, run_id: str | Non
     ck = checkpoint_for(spark, checkpoint, "stream-alerts")
     cents = _fixed_set(spark, data_dir, run_id)
     lines = table_stream(spark, data_dir, source, max_files_per_trigger)
-    alerts = assign(with_line_vector(lines), cents).filter(F.col("sq_dist") > F.lit(float(threshold))).select(
+    alerts = far_designs(with_line_vector(lines), cents, threshold).select(
         "file_path", "line_no", "landed_at", "site", "cluster_id", "sq_dist")
     drain(_append(alerts, base, ck))
     return spark.read.parquet(base).select("file_path", "line_no", "landed_at", "site", "cluster_id", "sq_dist")

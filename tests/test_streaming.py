@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from centroidal.operators.assign import assign
+from centroidal.plans.common import with_line_vector
 from centroidal.plans.lines import invalid_reason_counts_by_site
 from centroidal.plans.scoring import score_lines_with_run, site_cluster_mix
 from centroidal.streaming import jobs as streams
@@ -93,3 +95,15 @@ def test_ingest_restart_matches_batch(spark, small_dir, staged):
     _land(paths, land, 4)
     final = streams.ingest_landed_files(spark, small_dir, **args)
     assert diff(final, sql.load("ingest_landed_files"), small_dir) is None
+
+
+def test_alerts_parse_each_line_a_few_times(spark):
+    rows = [("a", i, "site", "\t".join(str(i * 100 + j) for j in range(10))) for i in range(3)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, site string, value string")
+    centroids = [[float(j)] * 10 for j in range(6)]
+    designs = with_line_vector(lines)
+    far = streams.far_designs(designs, centroids, 2500.0)
+    expected = assign(designs, centroids).filter("sq_dist > 2500D").select(far.columns)
+    assert sorted(far.collect()) == sorted(expected.collect()) and far.count() == 2
+    plan = far._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("split(") < 60
