@@ -156,13 +156,16 @@ def run_parameters(spark: SparkSession, data_dir: str, run_id: str) -> tuple[flo
 
 
 def default_stopped_run(spark: SparkSession, data_dir: str, snaps: DataFrame) -> str:
-    """The most recently submitted stopped run that has a complete stored set."""
-    runs = table(spark, data_dir, "fit_runs").filter(F.col("status") == "stopped")
+    """The most recently submitted stopped run that has a complete stored set.
+
+    If there is none, the most recent run of any status that has one.
+    """
+    runs = table(spark, data_dir, "fit_runs")
     has_set = complete_iterations(snaps).select("run_id").distinct()
     row = runs.join(has_set, "run_id", "left_semi").orderBy(
-        F.col("submitted_at").desc(), "run_id").select("run_id").first()
+        F.col("status") != "stopped", F.col("submitted_at").desc(), "run_id").select("run_id").first()
     if row is None:
-        raise ValueError("no stopped run with a complete stored set")
+        raise ValueError("no run with a complete stored set")
     return row[0]
 
 
@@ -210,7 +213,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_id: str | None =
 
     try:
         previous = {"all": prev} if prev is not None and before[-1] == last - 1 else None
-        result = engine.run({"all": current}, {"all": RunSpec(k, max_iter, tol, rule)},
+        result = engine.run({"all": current}, {"all": RunSpec(k, max_iter, tol, rule, endless=True)},
                             start={"all": last}, previous=previous, on_iteration=keep)["all"]
     finally:
         engine.close()

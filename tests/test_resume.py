@@ -8,7 +8,8 @@ import numpy as np
 from centroidal.operators.lloyd import fit
 from centroidal.plans.common import point_vectors
 from centroidal.plans.jobs import resume_stopped_run
-from centroidal.schema import SNAPSHOT_SCHEMA
+from centroidal.schema import FILE_ORDER, SNAPSHOT_SCHEMA
+from centroidal.sources.points import group_columns
 
 
 def test_resume_reaches_uninterrupted_fit(spark, small_dir, tmp_out):
@@ -50,3 +51,23 @@ def test_resume_reaches_uninterrupted_fit(spark, small_dir, tmp_out):
     assert np.allclose([r.centroid for r in second], [r.centroid for r in first], atol=0.0)
     third = resume_stopped_run(spark, data, "fr-00001", store=store).collect()
     assert {r.iterations for r in third} == {whole.iterations}
+
+
+def test_resume_with_a_negative_tolerance_runs_to_the_cap(spark, tmp_out):
+    """The only run is not marked as stopped, and no shift meets its tolerance."""
+    data = f"{tmp_out}/tables"
+    when = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    records = [[float(i % 2 * 50 + i)] * 10 for i in range(12)]
+    points = spark.createDataFrame([(i, f"row{i}", *r) for i, r in enumerate(records, 1)], ["row_id", "row_key", *FILE_ORDER])
+    group_columns(points).write.parquet(f"{data}/point_rows.parquet")
+    spark.createDataFrame([("fr-00001", 0, j, records[j], None, when) for j in range(2)], SNAPSHOT_SCHEMA).write.parquet(
+        f"{data}/centroid_snapshots.parquet")
+    # A made-up request.
+    spark.createDataFrame(
+        [("fr-00001", None, 2, 9, -0.5, "nested", "row_key", when, "failed")],
+        "run_id string, site string, k int, max_iter int, tol double, stop_rule string, "
+        "seed_order string, submitted_at timestamp, status string",
+    ).write.parquet(f"{data}/fit_runs.parquet")
+    rows = sorted(resume_stopped_run(spark, data).collect())
+    assert [(r.cluster_id, r.n, r.iterations, r.converged) for r in rows] == [(0, 6, 9, False), (1, 6, 9, False)]
+    assert [r.centroid[0] for r in rows] == [5.0, 56.0]
