@@ -21,7 +21,7 @@ from centroidal.operators.features import cell
 from centroidal.operators.lloyd import Lloyd, RunSpec, fit
 from centroidal.operators.numbering import with_row_keys
 from centroidal.operators.parsing import number_lines
-from centroidal.operators.seeding import distance_weighted, first_k, first_k_per_group, oversampled
+from centroidal.operators.seeding import distance_weighted, first_k, first_k_per_group, oversampled_sets
 from centroidal.plans.common import (
     fit_frame, output_path, point_vectors, table, unpivot, with_line_vector,
 )
@@ -315,7 +315,8 @@ def random_restart_best_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT
     """Several distance-weighted random starts fitted together over one cached
     copy of the points; keep the fit with the lowest SSE."""
     pts = point_vectors(spark, data_dir).persist()
-    seeds = {r: oversampled(pts, k, seed + r) for r in range(restarts)}
+    starts = oversampled_sets(pts, k, [seed + r for r in range(restarts)])
+    seeds = {r: starts[seed + r] for r in range(restarts)}
     engine = Lloyd(pts, width=len(VECTOR_ORDER), shared=True)
     try:
         results = engine.run(seeds, {r: RunSpec(k) for r in seeds})
