@@ -363,44 +363,16 @@ def silhouette_by_k(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,
     """Mean silhouette of the nested fit for each k, with squared Euclidean distance.
 
     The mean squared distance from a point to the members of a cluster follows
-    from that cluster's count, coordinate sums and sum of squared norms, so
-    the exact silhouette needs one pass per k and never pairs points.
+    from that cluster's count, mean and spread, so the exact silhouette never pairs
+    points. All fits share their passes over the points.
     """
-    pts = point_vectors(spark, data_dir)
-    w = len(VECTOR_ORDER)
-    out = []
-    for k in ks:
-        res = fit(pts, k)
-        assigned = assign(pts, res.centroids)
-        norm2 = F.aggregate("features", F.lit(0.0), lambda s, x: s + x * x)
-        stats = assigned.groupBy("cluster_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum(norm2).alias("q"),
-            *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(w)],
-        ).collect()
-        by = {r["cluster_id"]: r for r in stats}
-        x2 = norm2
-        def mean_sq(j, own):
-            r = by[j]
-            dot = None
-            for i in range(w):
-                term = F.col("features")[i] * F.lit(float(r[f"s{i}"]))
-                dot = term if dot is None else dot + term
-            total = F.lit(float(r["n"])) * x2 - F.lit(2.0) * dot + F.lit(float(r["q"]))
-            denom = float(r["n"] - 1) if own else float(r["n"])
-            return F.greatest(total, F.lit(0.0)) / F.lit(denom) if denom > 0 else F.lit(None).cast("double")
-        ids = sorted(by)
-        a = F.lit(None).cast("double")
-        b = F.lit(None).cast("double")
-        for j in ids:
-            a = F.when(F.col("cluster_id") == j, mean_sq(j, True)).otherwise(a)
-            others = [mean_sq(o, False) for o in ids if o != j]
-            if others:
-                b = F.when(F.col("cluster_id") == j, F.least(*others) if len(others) > 1 else others[0]).otherwise(b)
-        size = F.lit(0)
-        for j in ids:
-            size = F.when(F.col("cluster_id") == j, F.lit(int(by[j]["n"]))).otherwise(size)
-        s = F.when((size <= 1) | b.isNull(), F.lit(0.0)).otherwise(
-            F.when(F.greatest(a, b) > 0, (b - a) / F.greatest(a, b)).otherwise(F.lit(0.0)))
-        score = assigned.agg(F.avg(s)).first()[0]
-        out.append((int(k), float(score), float(res.sse or 0.0), res.iterations, res.converged))
-    return spark.createDataFrame(out, "k int, silhouette double, sse double, iterations int, converged boolean")
+    engine = Lloyd(point_vectors(spark, data_dir), width=len(VECTOR_ORDER), shared=True, order_by="row_key")
+    try:
+        first = first_k(engine.cached_points(), max(ks), "order")
+        results = engine.run({k: [v for _, v in first[:k]] for k in ks}, {k: RunSpec(k) for k in ks})
+        scores = engine.silhouettes({k: r.centroids for k, r in results.items()})
+    finally:
+        engine.close()
+    return spark.createDataFrame(
+        [(int(k), scores[k], float(results[k].sse or 0.0), results[k].iterations, results[k].converged) for k in ks],
+        "k int, silhouette double, sse double, iterations int, converged boolean")
