@@ -1,6 +1,7 @@
 """Operators on links between rows, against brute force over small tables."""
 
 import hashlib
+import os
 import re
 
 import numpy as np
@@ -11,6 +12,7 @@ from centroidal.llm.near_duplicates import near_duplicate_groups, without_near_d
 from centroidal.llm.passages import SHORTEST, compact_windows, near_duplicate_passages
 from centroidal.llm.repeats import anchors, without_later_copies
 from centroidal.llm.vectors import similar_vectors
+from centroidal.session import checkpoint_root
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -194,3 +196,12 @@ def test_empty_tables(spark):
     assert without_later_copies(docs).count() == 0
     assert near_duplicate_passages(docs).count() == 0
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_passage_search_keeps_only_what_its_result_reads(spark, docs):
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    found = near_duplicate_passages(docs)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert left <= {"found-passages", "window-ends"}
+    assert found.count()
