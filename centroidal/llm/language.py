@@ -33,6 +33,8 @@ FILTER_BITS = 20
 SMOOTHING = 0.1
 #: Scored words that a task remembers.
 REMEMBERED = 300_000
+#: Texts whose words a task holds at once, and words whose sums it holds at once.
+TEXTS_TOGETHER, WORDS_TOGETHER = 256, 4096
 UNKNOWN = "und"
 
 
@@ -92,12 +94,16 @@ class Segmentations:
                 if same.any():
                     yield start, end, at[same], self.numbers[found[same]]
 
-    def _by_length(self, words: list[str]) -> Iterator[tuple[int, list[int], list[bytes]]]:
+    @staticmethod
+    def _by_length(words: list[str]) -> Iterator[tuple[int, list[int], list[bytes]]]:
+        """Length, places and bytes of words of one length, ``WORDS_TOGETHER`` at most."""
         groups = defaultdict(list)
         for i, word in enumerate(words):
             groups[len(b := word.encode("utf-8", "replace"))].append((i, b))
         for length, rows in groups.items():
-            yield length, [i for i, _ in rows], [b for _, b in rows]
+            for low in range(0, len(rows), WORDS_TOGETHER):
+                some = rows[low:low + WORDS_TOGETHER]
+                yield length, [i for i, _ in some], [b for _, b in some]
 
     def log_probability(self, words: list[str]) -> np.ndarray:
         """One row per word, one column per language.
@@ -184,22 +190,27 @@ def language_scorer(spark: SparkSession, pieces: dict[bytes, int], langs: list[s
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces, langs, probs = shared.value
-        model, known, table = Segmentations(pieces, probs), {}, np.zeros((0, len(langs)))
-        for texts in batches:
-            split = [words_of(text) for text in texts]
-            if len(known) > REMEMBERED:
-                known, table = {}, table[:0]
-            new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in known] if langs else []
-            known.update(zip(new, range(len(table), len(table) + len(new)), strict=True))
-            table = np.vstack([table, model.log_probability(new)]) if new else table
+        model, known, table, size = Segmentations(pieces, probs), {}, np.zeros((0, len(langs))), 0
+        for batch in batches:
             out = []
-            for words in split:
-                if not words or not langs:
-                    out.append((UNKNOWN, 0.0))
-                    continue
-                total = table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0)
-                best = int(total.argmax())
-                out.append((langs[best], float(1 / np.exp(total - total[best]).sum())))
+            for low in range(0, len(batch), TEXTS_TOGETHER):
+                split = [words_of(text) for text in batch.iloc[low:low + TEXTS_TOGETHER]]
+                if len(known) > REMEMBERED:
+                    known, table, size = {}, table[:0], 0
+                new = [w for w in dict.fromkeys(w for words in split for w in words) if w not in known] if langs else []
+                if new:
+                    known.update(zip(new, range(size, size + len(new)), strict=True))
+                    if size + len(new) > len(table):
+                        table = np.vstack([table, np.zeros((len(table) + len(new), len(langs)))])
+                    table[size:size + len(new)] = model.log_probability(new)
+                    size += len(new)
+                for words in split:
+                    if not words or not langs:
+                        out.append((UNKNOWN, 0.0))
+                        continue
+                    total = table[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                    best = int(total.argmax())
+                    out.append((langs[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(out, columns=["lang", "score"])
 
     return F.pandas_udf(score, "lang string, score double").asNondeterministic()

@@ -187,6 +187,13 @@ def test_words_of_rare_pieces_keep_a_probability():
     assert np.allclose(found, [60 * np.log([1e-9, 1e-12]), 2 * np.log([1e-9, 1e-12])])
 
 
+def test_sums_over_segmentations_are_held_for_few_words_at_once():
+    words = [f"{i:05}" for i in range(10_000)] + ["one"]
+    groups = list(Segmentations._by_length(words))
+    assert max(len(at) for _, at, _ in groups) <= 4096
+    assert sorted(i for _, at, _ in groups for i in at) == list(range(len(words)))
+
+
 def test_languages_of_held_out_documents(spark, small_dir):
     out = identify_languages(spark, small_dir)
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
