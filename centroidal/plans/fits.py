@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from centroidal.functions.vectors import all_finite
+from centroidal.functions.vectors import all_finite, element_columns
 from centroidal.operators.assign import assign
 from centroidal.operators.features import cell
 from centroidal.operators.lloyd import Lloyd, RunSpec, fit
@@ -228,11 +228,17 @@ def cluster_profile(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> D
     return unpivot(stats, ["cluster_id"], structs)
 
 
+def design_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid stored points with the eight design fields as ``features``, and their loads."""
+    # Single elements are read from their columns; a slice would build the whole vector for each.
+    return point_vectors(spark, data_dir, VECTOR_ORDER).select(
+        "row_id", "row_key", F.array(*element_columns("features", len(DESIGN_ORDER))).alias("features"),
+        F.col("features")[8].alias("Y1"), F.col("features")[9].alias("Y2"))
+
+
 def load_by_design_cluster(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Cluster on the eight design fields; mean heating and cooling load per cluster."""
-    pts = point_vectors(spark, data_dir, VECTOR_ORDER)
-    design = pts.select("row_id", "row_key", F.slice("features", 1, len(DESIGN_ORDER)).alias("features"),
-                        F.col("features")[8].alias("Y1"), F.col("features")[9].alias("Y2"))
+    design = design_points(spark, data_dir)
     result = fit(design, k)
     assigned = assign(design, last_assignment_set(result))
     loads = {r["cluster_id"]: (r["h"], r["c"]) for r in assigned.groupBy("cluster_id").agg(
