@@ -1,11 +1,17 @@
 """Physical plan shape: no shuffled points in assignment, partial aggregation,
 no row-at-a-time Python, pushed-down scans."""
 
+import contextlib
+import io
+import re
+
 from centroidal.operators.assign import assign
 from centroidal.operators.features import valid_points
 from centroidal.plans.common import point_vectors
+from centroidal.plans.fits import design_points
 from centroidal.plans.lines import line_quality_by_file
 from centroidal.plans.scoring import update_centroid_means
+from centroidal.plans.tree import Node
 
 
 def plan(df):
@@ -29,3 +35,18 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema" in text
     df = point_vectors(spark, small_dir)
     assert "row_id" in plan(df)
+
+
+def test_design_coordinates_come_straight_from_their_columns(spark, small_dir):
+    points = design_points(spark, small_dir)
+    assert "slice(" not in plan(points.select(points.features[0], points.features[7]))
+
+
+def test_points_of_deep_tree_nodes_are_found_in_compiled_code(spark, small_dir):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    pair = [[0.0] * 10, [1.0] * 10]
+    node = Node(9, 7, 1, pair[0], [(pair, 0)] * 4)
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        node.points(point_vectors(spark, small_dir)).explain("codegen")
+    assert all(int(size) <= 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", shown.getvalue()))
