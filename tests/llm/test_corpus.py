@@ -12,7 +12,7 @@ from centroidal.llm.chat import conversation_digests, format_conversations, text
 from centroidal.llm.decontamination import leaked_items, without_leaks
 from centroidal.llm.language import Segmentations, identify_languages, with_language
 from centroidal.llm.mixing import mix, mixed_documents, source_targets, with_copies
-from centroidal.llm.quality import CLASSES, judged_by_perplexity, kneser_ney, likely_among
+from centroidal.llm.quality import CLASSES, judged_by_perplexity, kneser_ney, likely_among, packed_logs
 from centroidal.llm.sharding import balanced_shards, move_quotas, sharded_rows
 
 
@@ -216,6 +216,8 @@ def test_every_context_has_a_whole_distribution():
     for some in (counts, np.zeros_like(counts)):
         probs = kneser_ney(some)
         assert probs.min() > 0 and np.allclose(probs.reshape(-1, CLASSES).sum(axis=1), 1, atol=1e-4)
+        rows, row_of = packed_logs(probs)
+        assert len(rows) < 10_000 and np.array_equal(rows[row_of].ravel(), np.log(probs))
 
 
 def test_junk_is_told_from_trusted_text(spark, small_dir):
@@ -228,6 +230,27 @@ def test_junk_is_told_from_trusted_text(spark, small_dir):
     assert {r.doc_id: r.kept for r in judged_by_perplexity(odd, labels.limit(0)).collect()} == {1: False, 2: False, 3: True}
 
 
+def chained_texts(spark):
+    """Made-up texts in which each word has one successor, all with like letters, and one in another order."""
+    words = [a + b + "an" for a in ("ba", "de", "fi", "go", "ku", "la") for b in ("me", "no", "pi", "ra", "su", "to", "vi")]
+    rows = [(i, "xx", " ".join((words * 4)[i % 42:i % 42 + 100])) for i in range(60)]
+    mixed = np.random.default_rng(5).permutation(rows[0][2].split())
+    docs = spark.createDataFrame([*rows, (60, "xx", " ".join(mixed))], "doc_id long, lang string, text string")
+    return docs, docs.filter("doc_id < 60")
+
+
+def test_words_in_a_wrong_order_are_told_from_trusted_text(spark):
+    kept = {r.doc_id: r.kept for r in judged_by_perplexity(*chained_texts(spark)).collect()}
+    assert kept == {i: i < 60 for i in range(61)}
+
+
+def test_joined_counts_give_what_sent_counts_give(spark, monkeypatch):
+    sent = {r.doc_id: r.perplexity for r in judged_by_perplexity(*chained_texts(spark)).collect()}
+    monkeypatch.setattr("centroidal.llm.quality.FREQUENT", 0)
+    joined = {r.doc_id: r.perplexity for r in judged_by_perplexity(*chained_texts(spark)).collect()}
+    assert joined == pytest.approx(sent) and joined[60] > 2 * joined[0]
+
+
 def test_filter_of_trusted_documents_loses_none(spark):
     docs = spark.range(5000).select(F.col("id").alias("doc_id")).unionByName(spark.createDataFrame([(None,)], "doc_id long"))
     ids = docs.filter("doc_id % 3 = 0").select(F.col("doc_id").cast("int").alias("doc_id"))
